@@ -49,16 +49,18 @@ def _real_date(parts: Column, month_digits: str, day_digits: str) -> Column:
         & d_txt.rlike(rf"\A[0-9]{day_digits}\z")
         & y_txt.rlike(r"\A[0-9]{4}\z")
     )
-    year = F.when(shape, y_txt.cast("int"))
-    month = F.when(shape, m_txt.cast("int"))
-    day = F.when(shape, d_txt.cast("int"))
+    year, month, day = y_txt.try_cast("int"), m_txt.try_cast("int"), d_txt.try_cast("int")
     ok = shape & month.between(1, 12) & (day >= 1) & (day <= _days_in_month(year, month))
     return F.coalesce(ok, F.lit(False))
 
 
-def is_real_date(date_raw: Column) -> Column:
-    """True for an existing Gregorian ``M/D/YYYY`` date (month and day of any digit count)."""
-    return _real_date(date_parts(date_raw), "+", "+")
+def is_real_date(parts: Column) -> Column:
+    """True for an existing Gregorian ``M/D/YYYY`` date (month and day of any digit count).
+
+    ``parts`` is the :func:`date_parts` column; pass it as a column of its own
+    projection so the split is computed once.
+    """
+    return _real_date(parts, "+", "+")
 
 
 def is_real_mmddyyyy(date_raw: Column) -> Column:

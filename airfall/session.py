@@ -34,3 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex}"
+
+
+def stage(df, job: str):
+    """Write ``df`` as a Parquet table under the checkpoint root and return it read back.
+
+    Use it instead of ``checkpoint()`` when the result is read by several
+    branches of one plan: a plain table scan can appear any number of times.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
