@@ -1,0 +1,110 @@
+"""A keyed Parquet table that streaming batches merge into.
+
+Rows are spread over ``buckets`` hash buckets of the key, stored as Parquet
+partitions.  Merging a batch rewrites only the buckets the batch touches
+(dynamic partition overwrite), so the work per batch grows with the batch
+and the buckets it hits, not with the whole table.
+
+The merge keeps, per key, the row with the largest (or smallest) order value.
+That rule is commutative and idempotent: batches may arrive in any order and
+a batch replayed after a restart leaves the same table.  Deletes are kept as
+rows (tombstones) so that a bucket whose reports were all deleted is still
+rewritten; readers filter them out.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class MergeTable:
+    """Bucketed keyed table with a "best row per key" merge."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key_cols: Sequence[str],
+        order_cols: Sequence[str],
+        keep: str = "max",
+        buckets: int = 64,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key_cols = list(key_cols)
+        self.order_cols = list(order_cols)
+        self.keep = keep
+        self.buckets = buckets
+
+    # -- file system helpers --
+    def _fs(self, path: str):
+        sc = self.spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+
+    def exists(self) -> bool:
+        fs, p = self._fs(f"{self.path}/_SUCCESS")
+        return bool(fs.exists(p))
+
+    def _remove_own(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
+    # -- reading --
+    def read(self) -> DataFrame:
+        """All rows, tombstones included, with their ``bucket`` column."""
+        return self.spark.read.parquet(self.path)
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
+
+    def best_per_key(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the one with the largest (or smallest) order columns."""
+        cols = [c for c in rows.columns if c not in self.key_cols]
+        order = F.struct(*self.order_cols)
+        pick = F.max_by if self.keep == "max" else F.min_by
+        return (
+            rows.groupBy(*self.key_cols)
+            .agg(pick(F.struct(*cols), order).alias("_best"))
+            .select(*self.key_cols, "_best.*")
+        )
+
+    # -- merging --
+    def merge(
+        self, batch: DataFrame, staging_root: str
+    ) -> tuple[DataFrame, DataFrame, list[int], str]:
+        """Merge ``batch`` (same columns as the table, without ``bucket``).
+
+        Returns the merged rows of the touched buckets and the previous rows
+        of the batch's keys (both staged, so they stay readable after the table
+        is rewritten), the touched bucket numbers and the staging folder, which
+        the caller removes when done.
+        """
+        incoming = self.best_per_key(batch.withColumn("bucket", self.bucket_of()))
+        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+        staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+        if not touched:
+            return incoming.limit(0), incoming.limit(0), [], staging
+        rows = incoming
+        previous = incoming.limit(0)
+        if self.exists():
+            old = self.read().filter(F.col("bucket").isin(touched))
+            rows = old.unionByName(incoming)
+            old.join(incoming.select(*self.key_cols), self.key_cols, "left_semi").write.parquet(
+                f"{staging}/previous"
+            )
+            previous = self.spark.read.parquet(f"{staging}/previous")
+        self.best_per_key(rows).write.parquet(f"{staging}/merged")
+        merged = self.spark.read.parquet(f"{staging}/merged")
+        (
+            merged.repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.path)
+        )
+        return merged, previous, touched, staging
