@@ -47,7 +47,8 @@ class MergeTable:
         return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
     def exists(self) -> bool:
-        fs, p = self._fs(f"{self.path}/_SUCCESS")
+        """True once a first batch has written the table folder."""
+        fs, p = self._fs(self.path)
         return bool(fs.exists(p))
 
     def _remove_own(self, path: str) -> None:
