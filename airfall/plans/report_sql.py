@@ -13,20 +13,23 @@ _HEADER = (
     "Aboard,Fatalities,Ground,Summary"
 )
 
-# Typed accident rows: the toggle split, quote stripping, strict integers and date keys.
-TYPED_ACCIDENTS_SQL = f"""
+def typed_sql(source: str, keep: str = "file_name, line_no", line: str = "value") -> str:
+    """Typed accident rows of ``source``: the toggle split, quote stripping, strict integers and date keys.
+
+    ``keep`` lists the columns passed through in front, ``line`` is the text column.
+    """
+    return f"""
 WITH tok AS (
-  SELECT file_name, line_no, value AS raw_line,
-         regexp_extract_all(',' || value, ',((?:[^,"]|"[^"]*"?)*)', 1) AS t
-  FROM accident_lines
-  WHERE NOT starts_with(value, '{_HEADER}')
+  SELECT {keep}, {line} AS raw_line,
+         regexp_extract_all(',' || {line}, ',((?:[^,"]|"[^"]*"?)*)', 1) AS t
+  FROM ({source})
 ), pieces AS (
-  SELECT file_name, line_no, raw_line, CAST(len(t) AS INTEGER) AS n_fields,
+  SELECT {keep}, raw_line, CAST(len(t) AS INTEGER) AS n_fields,
          list_transform(t, lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
                                      THEN replace(substr(p, 2, length(p) - 2), '""', '"') ELSE p END) AS d
   FROM tok
 ), typed AS (
-  SELECT file_name, line_no, raw_line, n_fields,
+  SELECT {keep}, raw_line, n_fields,
          d[1] AS date_raw, d[2] AS time_raw, d[3] AS location, d[4] AS operator,
          d[5] AS flight_no, d[6] AS route, d[7] AS aircraft_type, d[8] AS registration,
          d[9] AS cn_in,
@@ -37,7 +40,7 @@ WITH tok AS (
          string_split(regexp_replace(d[1], '/+$', ''), '/') AS dp
   FROM pieces
 )
-SELECT file_name, line_no, raw_line, n_fields, date_raw, time_raw, location, operator,
+SELECT {keep}, raw_line, n_fields, date_raw, time_raw, location, operator,
        flight_no, route, aircraft_type, registration, cn_in, aboard, fatalities, ground,
        summary, aboard_raw, fatalities_raw,
        CASE WHEN len(dp) >= 3 THEN dp[3] END AS year,
@@ -45,6 +48,12 @@ SELECT file_name, line_no, raw_line, n_fields, date_raw, time_raw, location, ope
 FROM typed
 """
 
+
+# Typed accident rows of every non-header line of accident_lines.
+TYPED_ACCIDENTS_SQL = typed_sql(
+    f"SELECT file_name, line_no, value FROM accident_lines WHERE NOT starts_with(value, '{_HEADER}')"
+)
+
 INGEST_ACCIDENT_LINES_SQL = TYPED_ACCIDENTS_SQL
 
 

@@ -232,25 +232,27 @@ class FeedPipeline:
                     .parquet(f"{self.state_dir}/partials")
                 )
                 if self.store is not None:
-                    now = merged.join(versions.select("report_id"), "report_id", "left_semi")
-                    self._publish(now, previous)
+                    self._publish(versions, previous)
             self.table._remove_own(staging)
         finally:
             batch.unpersist()
 
-    def _publish(self, now: DataFrame, previous: DataFrame) -> None:
+    def _publish(self, arrived: DataFrame, previous: DataFrame) -> None:
         """Write the current count of every type the batch touched (0 when none remains).
 
-        ``now`` and ``previous`` are the new and the earlier versions of the
-        batch's reports.  Totals are written, not increments, so a replayed
-        batch publishes the same values again.
+        ``arrived`` holds every message of the batch and ``previous`` the
+        earlier versions of the batch's reports.  On a topic read in offset
+        order each arriving version is current for a moment, so every type it
+        counts under is touched, even when a later message of the same batch
+        replaces it.  Totals are written, not increments, so a replayed batch
+        publishes the same values again.
         """
         spec = R.TYPE_ACCIDENT_COUNTS
 
         def counted(df: DataFrame) -> DataFrame:
             return df.filter(F.col("value_present") & spec.accepted()).select("aircraft_type")
 
-        touched_types = counted(previous).unionByName(counted(now)).distinct()
+        touched_types = counted(previous).unionByName(counted(arrived)).distinct()
         totals = self.type_counts().withColumnRenamed("accidents", "_n")
         current = touched_types.join(totals, "aircraft_type", "left").select(
             "aircraft_type", F.coalesce("_n", F.lit(0)).alias("accidents")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,6 +62,8 @@ def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return ("nan",)
     if isinstance(v, list):

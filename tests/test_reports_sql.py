@@ -33,6 +33,13 @@ def test_report_matches_sql(spark, sf001, name, sql):
     assert_same_rows(actual, duck_rows(sf001, sql))
 
 
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql_on_odd_tables(spark, data_root, name, sql):
+    odd = f"{data_root}/odd"
+    actual = [tuple(r) for r in getattr(P, name)(spark, odd).collect()]
+    assert_same_rows(actual, duck_rows(odd, sql))
+
+
 def test_ingest_matches_sql(spark, sf0001, scratch):
     actual = [tuple(r) for r in P.ingest_accident_lines(spark, sf0001, f"{scratch}/t").collect()]
     assert_same_rows(actual, duck_rows(sf0001, S.INGEST_ACCIDENT_LINES_SQL))
