@@ -107,8 +107,27 @@ _SPECIAL_FOLD = sorted(
 
 
 def special_fold_class() -> str:
-    """Java regex character class matching any character listed in ``_SPECIAL_FOLD``."""
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in _SPECIAL_FOLD) + "]"
+    """Java regex character class matching any character listed in ``_SPECIAL_FOLD``.
+
+    Consecutive code points are merged into ranges, which keeps the class short.
+    """
+    points = [ord(c) for c in _SPECIAL_FOLD]
+    ranges: list[list[int]] = []
+    for p in points:
+        if ranges and p == ranges[-1][1] + 1:
+            ranges[-1][1] = p
+        else:
+            ranges.append([p, p])
+    parts = (f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+    return "[" + "".join(parts) + "]"
+
+
+def needs_full_folding(text: Column) -> Column:
+    """True when ``text`` holds a character whose full case folding differs from its lower case.
+
+    Pure-ASCII text is ruled out first by one cheap range test.
+    """
+    return text.rlike("[^\\x00-\\x7F]") & text.rlike(special_fold_class())
 
 
 # A term is a maximal run of Unicode letters and digits.

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airfall.functions.text import TERM_PATTERN, casefold_terms_udf, special_fold_class
+from airfall.functions.text import TERM_PATTERN, casefold_terms_udf, needs_full_folding
 
 
 def summary_terms(typed: DataFrame) -> DataFrame:
     """``(terms)`` per row with a non-null summary: its folded terms in order."""
     summary = F.col("summary")
-    special = summary.rlike(special_fold_class())
+    special = needs_full_folding(summary)
     rows = typed.filter(summary.isNotNull()).select("summary", special.alias("special"))
     folded_in_python = casefold_terms_udf(F.when(F.col("special"), summary))
     jvm_terms = F.regexp_extract_all(F.lower(summary), F.lit(TERM_PATTERN), 0)
