@@ -13,19 +13,40 @@ from pyspark.sql import functions as F
 from airfall.functions.csv_fields import is_header, split_toggle
 from airfall.functions.dates import date_parts, is_real_date
 from airfall.functions.text import fold_name
+from airfall.session import stage
+
+
+# Largest number of candidate hashes sent to every task instead of shuffled.
+MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Record lines occurring two or more times, with their count and first occurrence.
 
     Header lines and lines of only commas and white space are not records.
-    The aggregation combines copies map-side, so a line repeated on a third
-    of all rows is still one partial row per task before the shuffle.
+    Two passes keep the shuffle small: first only a 64-bit hash and the
+    length of each line are shuffled to find values that may repeat; then
+    only lines with such a hash are grouped by their exact text.  Hash
+    collisions only add candidates, never merge different lines.  The
+    candidate set is broadcast when its counted size is under
+    ``MAX_BROADCAST_CANDIDATES``, else joined by a shuffle.  Aggregations
+    combine map-side, so a line repeated on a third of all rows is one
+    partial row per task.
     """
     records = lines.filter(~is_header(F.col("value")) & ~F.col("value").rlike(r"(?U)\A[,\s]*\z"))
+    hashed = records.select(
+        "file_name", "line_no", "value",
+        F.xxhash64("value").alias("_h"), F.length("value").alias("_len"),
+    )
+    candidates = stage(
+        hashed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n"),
+        "duplicate-candidates",
+    )
+    side = F.broadcast(candidates) if candidates.count() <= MAX_BROADCAST_CANDIDATES else candidates
+    repeated = hashed.join(side, ["_h", "_len"], "left_semi")
     first = F.min(F.struct("file_name", "line_no"))
     return (
-        records.groupBy("value")
+        repeated.groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
         .filter(F.col("copies") >= 2)
         .select("value", "copies", F.col("first.file_name").alias("first_file"),

@@ -156,7 +156,7 @@ def report_rejects(typed: DataFrame) -> DataFrame:
     )
 
 
-def acceptance_reconciliation(lines: DataFrame, typed_all: DataFrame) -> DataFrame:
+def acceptance_reconciliation(typed_all: DataFrame) -> DataFrame:
     """``(report, outcome, lines)``: counted, each reject reason, and header lines per report.
 
     ``typed_all`` is the typed table parsed from all lines (headers included)

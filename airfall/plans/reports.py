@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airfall.operators import reports as R
-from airfall.operators.cells import report_cells_of
+from airfall.operators.cells import PUBLISHED, report_cells_of, value_text
 from airfall.operators.ingest import parse_accidents, parse_lines
 from airfall.session import checkpoint_root, new_run_dir
 from airfall.sinks.text import write_tsv, write_tuples
@@ -93,13 +93,8 @@ def _published_job(
     run = out_dir or new_run_dir(spark, spec.name)
     store = KeyedStore(spark, store_dir or f"{run}/store")
     store.upsert(report_cells_of(spec, report))
-    value = spec.value_name
-    text = report
-    if spec.aggregate == "ratio":
-        from airfall.functions.text import double_text
-
-        text = report.withColumn(value, double_text(F.col(value)))
-    write_tuples(text, spec.key, value, f"{run}/tuples")
+    text = report.withColumn(spec.value_name, value_text(spec))
+    write_tuples(text, spec.key, spec.value_name, f"{run}/tuples")
     return report
 
 
@@ -132,13 +127,9 @@ def all_reports_long(spark: SparkSession, tables_dir: str, out_dir: str | None =
             F.col("key").alias(spec.key),
             F.col("value_double" if spec.aggregate == "ratio" else "value_long").alias(spec.value_name),
         )
-        if spec.aggregate == "ratio":
-            from airfall.functions.text import double_text
-
-            write_tuples(rows.withColumn(spec.value_name, double_text(F.col(spec.value_name))),
+        if spec.name in PUBLISHED:
+            write_tuples(rows.withColumn(spec.value_name, value_text(spec)),
                          spec.key, spec.value_name, f"{run}/{spec.name}")
-        elif spec is R.TYPE_ACCIDENT_COUNTS:
-            write_tuples(rows, spec.key, spec.value_name, f"{run}/{spec.name}")
         else:
             write_tsv(rows, spec.key, spec.value_name, f"{run}/{spec.name}")
     return long
@@ -147,8 +138,7 @@ def all_reports_long(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def acceptance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report: lines counted, rejected per reason, or header; they add up to all lines."""
     lines = R.header_flag(read_accident_lines(spark, tables_dir))
-    typed_all = parse_lines(lines, keep=("is_header",))
-    return R.acceptance_reconciliation(lines, typed_all)
+    return R.acceptance_reconciliation(parse_lines(lines, keep=("is_header",)))
 
 
 def yearly_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,5 +158,6 @@ def fatalities_by_year_and_type(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_operators_by_fatalities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Operators ranked by fatalities; every operator with rank at most ``k`` (ties kept)."""
-    report = R.OPERATOR_FATALITIES.compute(typed_accidents(spark, tables_dir))
+    checkpoint_root(spark)
+    report = R.OPERATOR_FATALITIES.compute(typed_accidents(spark, tables_dir)).checkpoint()
     return R.top_by_value(report, "operator", "fatalities", k)

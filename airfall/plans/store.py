@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import os
+
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from airfall.operators import reports as R
@@ -52,10 +56,6 @@ class DirectoryCellClient:
     """
 
     def __init__(self, folder: str):
-        import os
-
-        from pyspark import TaskContext
-
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         os.makedirs(folder, exist_ok=True)
@@ -67,8 +67,6 @@ class DirectoryCellClient:
         self._tables.add((table, family))
 
     def put(self, table: str, row_key: str, family: str, qualifier: str, value: str) -> None:
-        import json
-
         self._rows.append(json.dumps([table, row_key, family, qualifier, value]))
 
     def close(self) -> None:

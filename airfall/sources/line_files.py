@@ -42,15 +42,24 @@ def raw_text_rows(df: DataFrame) -> DataFrame:
     )
 
 
+# Largest per-block table sent to every task instead of shuffling the lines.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+
 def number_lines(raw: DataFrame, root: str) -> DataFrame:
     """``(file_name, line_no, value)`` from :func:`raw_text_rows` output.
 
     ``file_name`` is the path relative to ``root``; ``line_no`` is 1-based.
-    Row ids are fixed by writing them once (:func:`airfall.session.stage`).
+    The input is read twice: once to count lines per block (a table with one
+    row per block, written once), once to number the lines.  Row ids depend
+    only on the split and the row's place in it, so both reads agree.  The
+    block table is broadcast while its counted size is under
+    ``MAX_BROADCAST_BLOCKS``, so the lines themselves are never shuffled.
     """
-    ids = stage(raw.withColumn("rid", F.monotonically_increasing_id()), "line-ids")
-    blocks = ids.groupBy("file_path", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid")
+    ids = raw.withColumn("rid", F.monotonically_increasing_id())
+    blocks = stage(
+        ids.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid")),
+        "line-blocks",
     )
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
@@ -58,7 +67,8 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     )
     prefix = _normalized_root(root)
     relative = F.substring(_normalized_path(F.col("file_path")), len(prefix) + 2, 1 << 30)
-    return ids.join(offsets, ["file_path", "block"]).select(
+    side = F.broadcast(offsets) if blocks.count() <= MAX_BROADCAST_BLOCKS else offsets
+    return ids.join(side, ["file_path", "block"]).select(
         relative.alias("file_name"),
         (F.col("before") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
         "value",
