@@ -47,15 +47,26 @@ def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _changes(old, report_cells(spark, tables_dir))
 
 
+def local_path(uri: str) -> str:
+    """A plain file-system path for a path or ``file:`` URI; other schemes are refused."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri:
+        raise ValueError(f"not a local or mounted path: {uri}")
+    return uri
+
+
 class DirectoryCellClient:
     """A keyed-store client that keeps each task's puts as one JSON-lines file.
 
     Files are named by the Spark partition, so a retried task overwrites its
     own file and puts stay idempotent.  Useful where no keyed-store service
-    is reachable; the folder must be on storage that every executor can write.
+    is reachable; the folder must be a local or mounted path (or ``file:``
+    URI) that every executor can write.
     """
 
     def __init__(self, folder: str):
+        folder = local_path(folder)
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         os.makedirs(folder, exist_ok=True)

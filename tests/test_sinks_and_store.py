@@ -151,3 +151,14 @@ def test_java_double_text_round_trips():
             assert "E" in t
         else:
             assert "E" not in t and "." in t
+
+
+def test_directory_client_writes_under_file_uri(spark, scratch):
+    from airfall.plans.store import DirectoryCellClient, local_path
+
+    assert local_path("file:///a/b") == "/a/b" and local_path("file:/a/b") == "/a/b"
+    folder = f"file:{scratch}/cells"
+    result = publish_cells(_cells(spark, [("a", "1"), ("b", "2")]).repartition(1),
+                           lambda: DirectoryCellClient(folder)).collect()
+    assert {r.status for r in result} == {"stored"}
+    assert os.listdir(f"{scratch}/cells") == ["part-00000.jsonl"]
