@@ -104,7 +104,7 @@ def _dated_reports(reports: DataFrame) -> DataFrame:
     accident = mmddyyyy_to_date(F.col("date_raw"))
     return reports.select(
         utc_year_month(F.col("timestamp")).alias("arrival_month"),
-        F.datediff(utc_date(F.col("timestamp")), accident).alias("delay_days"),
+        F.datediff(utc_date(F.col("timestamp")), accident).cast("long").alias("delay_days"),
     ).filter(F.col("delay_days").isNotNull())
 
 
