@@ -139,6 +139,30 @@ REPORTS: tuple[ReportSpec, ...] = (
 )
 
 
+# Ratio reports by operator and by aircraft type, under the measure rule of
+# the yearly ratio; they are not part of the eight historical reports.
+OPERATOR_FATALITY_RATIO = ReportSpec(
+    "operator_fatality_ratio", "operator", "any", 11, ("fatalities", "aboard"), "ratio", "ratio"
+)
+TYPE_FATALITY_RATIO = ReportSpec(
+    "type_fatality_ratio", "aircraft_type", "text", 13, ("fatalities", "aboard"), "ratio", "ratio"
+)
+
+
+def fatality_ratio_by(typed: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Accidents, summed fatalities, summed people aboard and their ratio per key of ``spec``."""
+    return (
+        typed.filter(spec.accepted())
+        .groupBy(spec.key)
+        .agg(
+            F.count(F.lit(1)).alias("accidents"),
+            F.sum("fatalities").alias("fatalities"),
+            F.sum("aboard").alias("aboard"),
+        )
+        .withColumn("ratio", ratio(F.col("fatalities"), F.col("aboard")))
+    )
+
+
 def report_rejects(typed: DataFrame) -> DataFrame:
     """``(report, file_name, line_no, raw_line, reason)`` for every row a report leaves out.
 
@@ -295,6 +319,7 @@ __all__ = [
     "acceptance_reconciliation",
     "all_reports_long",
     "fatalities_by_year_and_type",
+    "fatality_ratio_by",
     "header_flag",
     "report_rejects",
     "top_by_value",

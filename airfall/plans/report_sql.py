@@ -191,3 +191,15 @@ UNION ALL SELECT 'yearly_people_aboard', year, aboard, NULL FROM ({YEARLY_PEOPLE
 UNION ALL SELECT 'yearly_fatality_ratio', year, NULL, ratio FROM ({YEARLY_FATALITY_RATIO_SQL})
 UNION ALL SELECT 'type_fatalities', aircraft_type, fatalities, NULL FROM ({TYPE_FATALITIES_SQL})
 """
+
+OPERATOR_FATALITY_RATIO_SQL = _over_typed(
+    "SELECT operator, count(*) AS accidents, CAST(sum(fatalities) AS BIGINT) AS fatalities, "
+    f"CAST(sum(aboard) AS BIGINT) AS aboard, {_RATIO} AS ratio FROM typed "
+    "WHERE n_fields >= 11 AND aboard IS NOT NULL AND fatalities IS NOT NULL GROUP BY 1"
+)
+
+TYPE_FATALITY_RATIO_SQL = _over_typed(
+    "SELECT aircraft_type, count(*) AS accidents, CAST(sum(fatalities) AS BIGINT) AS fatalities, "
+    f"CAST(sum(aboard) AS BIGINT) AS aboard, {_RATIO} AS ratio FROM typed "
+    "WHERE n_fields >= 13 AND aircraft_type <> '' AND aboard IS NOT NULL AND fatalities IS NOT NULL GROUP BY 1"
+)

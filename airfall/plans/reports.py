@@ -161,3 +161,13 @@ def top_operators_by_fatalities(spark: SparkSession, tables_dir: str, k: int = 1
     checkpoint_root(spark)
     report = R.OPERATOR_FATALITIES.compute(typed_accidents(spark, tables_dir)).checkpoint()
     return R.top_by_value(report, "operator", "fatalities", k)
+
+
+def operator_fatality_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact operator: accidents, fatalities, people aboard and fatalities per person aboard."""
+    return R.fatality_ratio_by(typed_accidents(spark, tables_dir), R.OPERATOR_FATALITY_RATIO)
+
+
+def type_fatality_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact aircraft type: accidents, fatalities, people aboard and fatalities per person aboard."""
+    return R.fatality_ratio_by(typed_accidents(spark, tables_dir), R.TYPE_FATALITY_RATIO)

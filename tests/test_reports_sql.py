@@ -24,6 +24,8 @@ CASES = [
     ("type_overview", S.TYPE_OVERVIEW_SQL),
     ("fatalities_by_year_and_type", S.FATALITIES_BY_YEAR_AND_TYPE_SQL),
     ("top_operators_by_fatalities", S.TOP_OPERATORS_BY_FATALITIES_SQL),
+    ("operator_fatality_ratio", S.OPERATOR_FATALITY_RATIO_SQL),
+    ("type_fatality_ratio", S.TYPE_FATALITY_RATIO_SQL),
 ]
 
 
