@@ -82,26 +82,41 @@ def parse_lines(
         F.size("tokens").cast("int").alias("n_fields"),
         *(dequote(F.get("tokens", i)).alias(name) for i, name in enumerate(FIELD_NAMES)),
     )
-    return fields.select(
-        *keep,
-        "raw_line",
-        "n_fields",
-        *FIELD_NAMES[:9],
-        strict_long(F.col("aboard_raw")).alias("aboard"),
-        strict_long(F.col("fatalities_raw")).alias("fatalities"),
-        strict_long(F.col("ground_raw")).alias("ground"),
-        "summary",
-        "aboard_raw",
-        "fatalities_raw",
-        date_parts(F.col("date_raw")).alias("_date_parts"),
-    ).select(
-        *keep,
-        *TYPED_COLUMNS[:-2],
-        year_of(F.col("_date_parts")).alias("year"),
-        year_month_of(F.col("_date_parts")).alias("year_month"),
+    typed = with_periods(with_measures(fields))
+    return typed.select(*keep, *TYPED_COLUMNS)
+
+
+def with_measures(df: DataFrame) -> DataFrame:
+    """Add ``aboard``, ``fatalities`` and ``ground`` typed from their raw pieces.
+
+    A measure is a 64-bit integer only when its piece is an optional sign
+    followed by ASCII digits; anything else (empty, ``?``, `` 1``) is NULL.
+    """
+    return df.withColumns(
+        {
+            "aboard": strict_long(F.col("aboard_raw")),
+            "fatalities": strict_long(F.col("fatalities_raw")),
+            "ground": strict_long(F.col("ground_raw")),
+        }
     )
 
 
+def with_periods(df: DataFrame, date_col: str = "date_raw") -> DataFrame:
+    """Add the text keys ``year`` and ``year_month`` cut from the date text.
+
+    Trailing slashes are removed and the date is split on ``/``; with three or
+    more parts the year is part 3 and the year-month is ``year + '-' + part 1``,
+    without padding or calendar checks.  Fewer parts give NULL for both.
+    """
+    parted = df.withColumn("_date_parts", date_parts(F.col(date_col)))
+    return parted.withColumns(
+        {
+            "year": year_of(F.col("_date_parts")),
+            "year_month": year_month_of(F.col("_date_parts")),
+        }
+    ).drop("_date_parts")
+
+
 def parse_accidents(lines: DataFrame) -> DataFrame:
     """The typed accident table: one row per non-header line of ``(file_name, line_no, value)``.
 

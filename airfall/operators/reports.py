@@ -163,6 +163,64 @@ def fatality_ratio_by(typed: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
+def accidents_by_month(typed: DataFrame) -> DataFrame:
+    """``(year_month, accidents)``."""
+    return MONTHLY_ACCIDENT_COUNTS.compute(typed)
+
+
+def accidents_by_year(typed: DataFrame) -> DataFrame:
+    """``(year, accidents)``."""
+    return YEARLY_ACCIDENT_COUNTS.compute(typed)
+
+
+def accidents_by_type(typed: DataFrame) -> DataFrame:
+    """``(aircraft_type, accidents)``."""
+    return TYPE_ACCIDENT_COUNTS.compute(typed)
+
+
+def fatalities_by_year(typed: DataFrame) -> DataFrame:
+    """``(year, fatalities)``."""
+    return YEARLY_FATALITIES.compute(typed)
+
+
+def fatalities_by_operator(typed: DataFrame) -> DataFrame:
+    """``(operator, fatalities)``; the empty operator is a group of its own."""
+    return OPERATOR_FATALITIES.compute(typed)
+
+
+def aboard_by_year(typed: DataFrame) -> DataFrame:
+    """``(year, aboard)``; people on the ground are not included."""
+    return YEARLY_PEOPLE_ABOARD.compute(typed)
+
+
+def fatality_ratio_by_year(typed: DataFrame) -> DataFrame:
+    """``(year, ratio)``: a ratio of sums over rows with both measures."""
+    return YEARLY_FATALITY_RATIO.compute(typed)
+
+
+def fatalities_by_type(typed: DataFrame) -> DataFrame:
+    """``(aircraft_type, fatalities)``."""
+    return TYPE_FATALITIES.compute(typed)
+
+
+def complete_records(typed: DataFrame, min_fields: int, required: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with at least ``min_fields`` fields whose ``required`` columns are present and not empty."""
+    cond = F.col("n_fields") >= min_fields
+    for c in required:
+        cond = cond & F.col(c).isNotNull() & (F.col(c).cast("string") != "")
+    return typed.filter(cond)
+
+
+def rejected_records(typed: DataFrame, spec: ReportSpec) -> DataFrame:
+    """``(raw_line, reason)`` for every typed row that ``spec`` does not count."""
+    return typed.select("raw_line", spec.reason().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def order_by_key(report: DataFrame, key: str) -> DataFrame:
+    """The report in ascending byte order of its key (string keys compare as UTF-8 bytes)."""
+    return report.orderBy(F.col(key).asc())
+
+
 def report_rejects(typed: DataFrame) -> DataFrame:
     """``(report, file_name, line_no, raw_line, reason)`` for every row a report leaves out.
 
@@ -313,6 +371,17 @@ def header_flag(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "aboard_by_year",
+    "accidents_by_month",
+    "accidents_by_type",
+    "accidents_by_year",
+    "complete_records",
+    "fatalities_by_operator",
+    "fatalities_by_type",
+    "fatalities_by_year",
+    "fatality_ratio_by_year",
+    "order_by_key",
+    "rejected_records",
     "REASONS",
     "REPORTS",
     "ReportSpec",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from airfall.functions.csv_fields import HEADER
 from airfall.operators import compat as C
 from airfall.operators import reports as R
-from airfall.operators.ingest import parse_accidents
+from airfall.operators.ingest import parse_accidents, with_measures, with_periods
+from airfall.operators.reports import complete_records
 
 # Invented accident lines (none of this is real data).
 GOLDEN = [
@@ -194,3 +195,20 @@ def test_tokenizer_is_not_copied_into_filters(spark):
     plan = R.YEARLY_FATALITY_RATIO.compute(typed.filter(F.col("n_fields") >= 11))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
     assert "Python" not in plan
+
+
+def test_named_operations(spark):
+    typed = parse_accidents(lines_df(spark, GOLDEN))
+    assert same_values(as_dict(R.accidents_by_year(typed)), EXPECTED[R.YEARLY_ACCIDENT_COUNTS])
+    assert same_values(as_dict(R.fatalities_by_type(typed)), EXPECTED[R.TYPE_FATALITIES])
+    assert complete_records(typed, 13, ("aircraft_type", "aboard")).count() == 7
+    reasons = {r.reason for r in R.rejected_records(typed, R.YEARLY_FATALITY_RATIO).collect()}
+    assert reasons == {"missing_measure", "missing_key"}
+    keys = [r[0] for r in R.order_by_key(R.fatalities_by_operator(typed), "operator").collect()]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+
+
+def test_periods_and_measures_on_their_own(spark):
+    df = spark.createDataFrame([("5/45/60", "+3", "x", "")], "date_raw string, aboard_raw string, fatalities_raw string, ground_raw string")
+    row = with_periods(with_measures(df)).first()
+    assert (row.year, row.year_month, row.aboard, row.fatalities, row.ground) == ("60", "60-5", 3, None, None)
