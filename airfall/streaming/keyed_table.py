@@ -80,14 +80,16 @@ class MergeTable:
     ) -> tuple[DataFrame, DataFrame, list[int], str]:
         """Merge ``batch`` (same columns as the table, without ``bucket``).
 
-        Returns the merged rows of the touched buckets and the previous rows
-        of the batch's keys (both staged, so they stay readable after the table
-        is rewritten), the touched bucket numbers and the staging folder, which
-        the caller removes when done.
+        The batch's best row per key is computed once and staged.  Returns the
+        merged rows of the touched buckets and the previous rows of the batch's
+        keys (both staged, so they stay readable after the table is rewritten),
+        the touched bucket numbers and the staging folder, which the caller
+        removes when done.
         """
-        incoming = self.best_per_key(batch.withColumn("bucket", self.bucket_of()))
-        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
         staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+        self.best_per_key(batch.withColumn("bucket", self.bucket_of())).write.parquet(f"{staging}/incoming")
+        incoming = self.spark.read.parquet(f"{staging}/incoming")
+        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
         if not touched:
             return incoming.limit(0), incoming.limit(0), [], staging
         rows = incoming
