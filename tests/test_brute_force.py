@@ -52,9 +52,9 @@ def py_reassemble(rows):
     return sorted(tuple(r) for r in out)
 
 
-@pytest.mark.parametrize("chunk", [3, 64, 1 << 16])
-def test_reassembly_matches_sequential_rule(spark, sf001, chunk):
-    lines = read_accident_lines(spark, sf001)
+@pytest.mark.parametrize("folder,chunk", [("sf0.01", 3), ("sf0.01", 64), ("sf0.01", 1 << 16), ("odd", 5)])
+def test_reassembly_matches_sequential_rule(spark, data_root, folder, chunk):
+    lines = read_accident_lines(spark, f"{data_root}/{folder}")
     expected = py_reassemble([tuple(r) for r in lines.collect()])
     got = sorted(tuple(r) for r in reassemble_records(lines, chunk).collect())
     assert got == expected
@@ -101,8 +101,9 @@ def test_connected_components_long_chain(spark):
     assert got == py_components(edges, nodes)
 
 
-def test_clusters_match_union_find(spark, sf001):
-    typed = parse_accidents(read_accident_lines(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clusters_match_union_find(spark, data_root, folder):
+    typed = parse_accidents(read_accident_lines(spark, f"{data_root}/{folder}"))
     rows = [r for r in typed.filter("n_fields >= 13").select(
         "file_name", "line_no", "registration", "year", "date_raw", "location").collect()]
     ids = [(r.file_name, r.line_no) for r in rows]
@@ -147,8 +148,9 @@ def fold(v):
     return unicodedata.normalize("NFC", v).casefold().strip()
 
 
-def test_spelling_variants_match_python(spark, sf001):
-    typed = parse_accidents(read_accident_lines(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spelling_variants_match_python(spark, data_root, folder):
+    typed = parse_accidents(read_accident_lines(spark, f"{data_root}/{folder}"))
     rows = typed.select("operator", "aircraft_type").collect()
     groups = defaultdict(lambda: [set(), 0])
     for r in rows:

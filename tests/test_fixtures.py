@@ -212,3 +212,21 @@ def test_periods_and_measures_on_their_own(spark):
     df = spark.createDataFrame([("5/45/60", "+3", "x", "")], "date_raw string, aboard_raw string, fatalities_raw string, ground_raw string")
     row = with_periods(with_measures(df)).first()
     assert (row.year, row.year_month, row.aboard, row.fatalities, row.ground) == ("60", "60-5", 3, None, None)
+
+
+@pytest.mark.parametrize(
+    "date,real,real_mmdd",
+    [
+        ("02/29/2000", True, True), ("02/29/1900", False, False), ("02/29/2004", True, True),
+        ("2/29/2001", False, False), ("12/31/1999", True, True), ("5/7/1946", True, False),
+        ("13/01/2000", False, False), ("00/10/2000", False, False), ("04/31/2000", False, False),
+        ("05/05/60", False, False), ("05/05/1960/", True, False), ("005/05/1960", True, False),
+        ("1960-05-05", False, False), ("", False, False), ("05/x5/1960", False, False),
+    ],
+)
+def test_calendar_checks(spark, date, real, real_mmdd):
+    from airfall.functions.dates import date_parts, is_real_date, is_real_mmddyyyy
+
+    df = spark.createDataFrame([(date,)], "d string").select(date_parts(F.col("d")).alias("p"), "d")
+    row = df.select(is_real_date(F.col("p")).alias("a"), is_real_mmddyyyy(F.col("d")).alias("b")).first()
+    assert (row.a, row.b) == (real, real_mmdd)

@@ -145,3 +145,19 @@ def test_dedup_keeps_first_delivery(spark, sf001, waves, tmp_path_factory):
     expected = keyed.unionByName(feed.filter("key is null").select("partition", "offset"))
     got = S.read_dedup(spark, f"{root}/table")
     assert rows(got, ["partition", "offset"]) == rows(expected, ["partition", "offset"])
+
+
+def test_windowed_arrivals_emit_closed_hours(spark, sf001, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("windows"))
+    q = S.start_windowed_arrivals(feed_files_stream(spark, sf001, "accident_feed.parquet"),
+                                  f"{root}/hours", f"{root}/ckpt", lateness="3 hours")
+    q.awaitTermination()
+    got = {(r.window_start, r.reports) for r in spark.read.parquet(f"{root}/hours").collect()}
+    feed = read_feed(spark, sf001).filter("value is not null")
+    watermark = feed.agg(F.max("timestamp") - F.expr("INTERVAL 3 HOURS")).first()[0]
+    expected = {
+        (r.w.start, r.n)
+        for r in feed.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()
+        if r.w.end <= watermark
+    }
+    assert got == expected and len(got) > 0
