@@ -1 +1 @@
-"""Writers for report text files and keyed-store cells."""
+"""Writers for report text files."""
