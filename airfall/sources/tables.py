@@ -25,14 +25,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task;
+    parsing is CPU-bound, so such input is redistributed round-robin first.
+    Large inputs already have many more splits than cores and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_accident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_name, line_no, value)``: one row per physical line of the uploaded files."""
-    return spark.read.parquet(table_path(tables_dir, "accident_lines")).select(*LINES_COLUMNS)
+    return spread(spark.read.parquet(table_path(tables_dir, "accident_lines")).select(*LINES_COLUMNS))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accident topic as a static table of messages."""
-    return spark.read.parquet(table_path(tables_dir, "accident_feed")).select(*FEED_COLUMNS)
+    return spread(spark.read.parquet(table_path(tables_dir, "accident_feed")).select(*FEED_COLUMNS))
 
 
 def read_store_export(spark: SparkSession, tables_dir: str) -> DataFrame:

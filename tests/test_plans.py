@@ -20,7 +20,9 @@ def test_report_plan_shape(spark, sf0001, spec):
     assert plan.count("regexp_extract_all") == 1
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert re.search(r"ReadSchema: struct<value:string>", plan) or "[value#" in plan
+    df = spec.compute(typed_accidents(spark, sf0001))
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "ReadSchema: struct<value:string>" in formatted
 
 
 @pytest.mark.parametrize(
@@ -35,9 +37,9 @@ def test_combined_views_scan_once(spark, sf0001, build):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 
-def test_rejects_need_no_shuffle(spark, sf0001):
+def test_rejects_need_no_shuffle_by_key(spark, sf0001):
     plan = plan_of(R.report_rejects(typed_accidents(spark, sf0001)))
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan
     assert plan.count("regexp_extract_all") == 1
 
 
