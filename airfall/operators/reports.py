@@ -224,15 +224,15 @@ def order_by_key(report: DataFrame, key: str) -> DataFrame:
 def report_rejects(typed: DataFrame) -> DataFrame:
     """``(report, file_name, line_no, raw_line, reason)`` for every row a report leaves out.
 
-    One pass over the typed rows: each row carries the array of its
-    (report, reason) pairs, and only the non-empty reasons are exploded.
+    One pass over the typed rows: each row expands into its eight
+    (report, reason) pairs and only those with a reason are kept.
     """
     pairs = F.array(
         *(F.struct(F.lit(s.name).alias("report"), s.reason().alias("reason")) for s in REPORTS)
     )
-    rejected = F.filter(pairs, lambda p: p["reason"].isNotNull())
     return (
-        typed.select("file_name", "line_no", "raw_line", F.explode(rejected).alias("r"))
+        typed.select("file_name", "line_no", "raw_line", F.explode(pairs).alias("r"))
+        .filter(F.col("r.reason").isNotNull())
         .select(F.col("r.report").alias("report"), "file_name", "line_no", "raw_line",
                 F.col("r.reason").alias("reason"))
     )
@@ -287,9 +287,7 @@ def all_reports_long(typed: DataFrame) -> DataFrame:
                 ),
             )
         )
-    exploded = typed.select(
-        F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
-    )
+    exploded = typed.select(F.explode(F.array(*entries)).alias("e")).filter(F.col("e").isNotNull())
     agg = exploded.groupBy(F.col("e.report").alias("report"), F.col("e.key").alias("key")).agg(
         F.sum("e.a").alias("a"), F.sum("e.b").alias("b")
     )

@@ -167,7 +167,8 @@ def _partials(reports: DataFrame, touched: list[int]) -> DataFrame:
         )
     )
     partial = (
-        current.select("bucket", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        current.select("bucket", F.explode(entries).alias("e"))
+        .filter(F.col("e").isNotNull())
         .groupBy("bucket", F.col("e.agg").alias("agg"), F.col("e.grp").alias("grp"))
         .agg(
             F.count(F.lit(1)).alias("n"),
