@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airfall.operators import reports as R
+from airfall.plans import compat as C
 from airfall.operators.cells import PUBLISHED, report_cells_of, value_text
 from airfall.operators.ingest import parse_accidents, parse_lines
 from airfall.session import checkpoint_root, new_run_dir
@@ -51,23 +52,42 @@ def _sorted_tsv_job(
     return report
 
 
-def monthly_accident_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accidents per year-month, written as key-sorted ``year_month<TAB>accidents`` text."""
+def monthly_accident_counts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, compat: bool = False
+) -> DataFrame:
+    """Accidents per year-month, written as key-sorted ``year_month<TAB>accidents`` text.
+
+    ``compat=True`` runs the exact legacy job instead (see :mod:`airfall.plans.compat`).
+    """
+    if compat:
+        return C.monthly_accident_counts_compat(spark, tables_dir, out_dir)
     return _sorted_tsv_job(spark, tables_dir, R.MONTHLY_ACCIDENT_COUNTS, out_dir)
 
 
-def yearly_fatalities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fatalities per year, written as key-sorted ``year<TAB>fatalities`` text."""
+def yearly_fatalities(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, compat: bool = False
+) -> DataFrame:
+    """Fatalities per year, written as key-sorted ``year<TAB>fatalities`` text (``compat``: legacy job)."""
+    if compat:
+        return C.yearly_fatalities_compat(spark, tables_dir, out_dir)
     return _sorted_tsv_job(spark, tables_dir, R.YEARLY_FATALITIES, out_dir)
 
 
-def operator_fatalities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fatalities per exact operator, written as key-sorted ``operator<TAB>fatalities`` text."""
+def operator_fatalities(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, compat: bool = False
+) -> DataFrame:
+    """Fatalities per exact operator, written as key-sorted text (``compat``: legacy job)."""
+    if compat:
+        return C.operator_fatalities_compat(spark, tables_dir, out_dir)
     return _sorted_tsv_job(spark, tables_dir, R.OPERATOR_FATALITIES, out_dir)
 
 
-def yearly_people_aboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """People aboard per year, written as key-sorted ``year<TAB>aboard`` text."""
+def yearly_people_aboard(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, compat: bool = False
+) -> DataFrame:
+    """People aboard per year, written as key-sorted ``year<TAB>aboard`` text (``compat``: legacy job)."""
+    if compat:
+        return C.yearly_people_aboard_compat(spark, tables_dir, out_dir)
     return _sorted_tsv_job(spark, tables_dir, R.YEARLY_PEOPLE_ABOARD, out_dir)
 
 
@@ -99,16 +119,28 @@ def _published_job(
 
 
 def type_accident_counts(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, store_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, store_dir: str | None = None,
+    compat: bool = False,
 ) -> DataFrame:
-    """Accidents per exact aircraft type; published to the store and written as tuples."""
+    """Accidents per exact aircraft type; published to the store and written as tuples.
+
+    ``compat=True`` returns the legacy counts (header counted, quotes kept) without publishing.
+    """
+    if compat:
+        return C.type_accident_counts_compat(spark, tables_dir)
     return _published_job(spark, tables_dir, R.TYPE_ACCIDENT_COUNTS, out_dir, store_dir)
 
 
 def yearly_fatality_ratio(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, store_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, store_dir: str | None = None,
+    compat: bool = False,
 ) -> DataFrame:
-    """Ratio of summed fatalities to summed people aboard per year; published and written."""
+    """Ratio of summed fatalities to summed people aboard per year; published and written.
+
+    ``compat=True`` runs the legacy job instead, which writes tuples but does not publish.
+    """
+    if compat:
+        return C.yearly_fatality_ratio_compat(spark, tables_dir, out_dir)
     return _published_job(spark, tables_dir, R.YEARLY_FATALITY_RATIO, out_dir, store_dir)
 
 

@@ -230,3 +230,16 @@ def test_calendar_checks(spark, date, real, real_mmdd):
     df = spark.createDataFrame([(date,)], "d string").select(date_parts(F.col("d")).alias("p"), "d")
     row = df.select(is_real_date(F.col("p")).alias("a"), is_real_mmddyyyy(F.col("d")).alias("b")).first()
     assert (row.a, row.b) == (real, real_mmdd)
+
+
+def test_compat_flag_runs_the_legacy_jobs(spark, scratch):
+    from airfall.plans import reports as P
+
+    lines_df(spark, GOLDEN).write.parquet(f"{scratch}/tables/accident_lines.parquet")
+    tables = f"{scratch}/tables"
+    legacy_types = as_dict(P.type_accident_counts(spark, tables, compat=True))
+    assert legacy_types["Type"] == 1 and '"Comet, Mk 1"' in legacy_types
+    months = as_dict(P.monthly_accident_counts(spark, tables, out_dir=f"{scratch}/m", compat=True))
+    assert months == EXPECTED[R.MONTHLY_ACCIDENT_COUNTS]
+    with open([f for f in __import__("glob").glob(f"{scratch}/m/part-*")][0]) as fh:
+        assert fh.read().splitlines()[0] == "1950-01\t2"
