@@ -55,49 +55,49 @@ def feed_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
     return S.read_dedup(spark, f"{run}/table")
 
 
-def run_feed_pipeline(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                      with_store: bool = False) -> S.FeedPipeline:
-    """Run the current-report pipeline over the whole topic and return it for reading."""
+def run_feed_reports(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                      with_store: bool = False) -> S.FeedReports:
+    """Run the current-report stream over the whole topic and return it for reading."""
     checkpoint_root(spark)
     run = run_dir or new_run_dir(spark, "feed")
     store = None
     if with_store:
         store = KeyedStore(spark, f"{run}/store")
         store.seed(current_cells(read_store_export(spark, tables_dir)).select(*CELL_KEY, "value"))
-    pipeline = S.FeedPipeline(spark, f"{run}/state", store=store)
-    _await(pipeline.start(feed_table_stream(spark, tables_dir), f"{run}/checkpoints"))
-    return pipeline
+    reports = S.FeedReports(spark, f"{run}/state", store=store)
+    _await(reports.start(feed_table_stream(spark, tables_dir), f"{run}/checkpoints"))
+    return reports
 
 
 def feed_latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current version of every report, corrections applied and deletes removed."""
-    return run_feed_pipeline(spark, tables_dir).latest_reports()
+    return run_feed_reports(spark, tables_dir).latest_reports()
 
 
 def feed_type_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents per aircraft type over the current reports."""
-    return run_feed_pipeline(spark, tables_dir).type_counts()
+    return run_feed_reports(spark, tables_dir).type_counts()
 
 
 def feed_store_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed store after the streaming type counts were published into it."""
-    pipeline = run_feed_pipeline(spark, tables_dir, with_store=True)
-    return pipeline.store.cells()
+    reports = run_feed_reports(spark, tables_dir, with_store=True)
+    return reports.store.cells()
 
 
 def feed_yearly_ratio_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fatality ratio per accident year over the current reports."""
-    return run_feed_pipeline(spark, tables_dir).yearly_ratio()
+    return run_feed_reports(spark, tables_dir).yearly_ratio()
 
 
 def feed_operator_fatalities_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fatalities per exact operator over the current reports."""
-    return run_feed_pipeline(spark, tables_dir).operator_fatalities()
+    return run_feed_reports(spark, tables_dir).operator_fatalities()
 
 
 def feed_monthly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents per accident year-month over the current reports."""
-    return run_feed_pipeline(spark, tables_dir).monthly_counts()
+    return run_feed_reports(spark, tables_dir).monthly_counts()
 
 
 def _dated_reports(reports: DataFrame) -> DataFrame:
@@ -121,12 +121,12 @@ def late_reports(reports: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
 
 def feed_late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current reports arriving more than 30 days after the accident, per arrival month."""
-    return late_reports(run_feed_pipeline(spark, tables_dir).latest_reports())
+    return late_reports(run_feed_reports(spark, tables_dir).latest_reports())
 
 
 def feed_arrival_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 95th percentile arrival delay in days, per arrival month."""
-    dated = _dated_reports(run_feed_pipeline(spark, tables_dir).latest_reports())
+    dated = _dated_reports(run_feed_reports(spark, tables_dir).latest_reports())
     return approx_percentiles_by(dated, "arrival_month", "delay_days", {"p50_days": 0.5, "p95_days": 0.95})
 
 
@@ -142,7 +142,7 @@ def combined_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = R.TYPE_ACCIDENT_COUNTS.compute(typed_accidents(spark, tables_dir)).withColumnRenamed(
         "accidents", "file_accidents"
     )
-    feed = run_feed_pipeline(spark, tables_dir).type_counts().withColumnRenamed("accidents", "feed_accidents")
+    feed = run_feed_reports(spark, tables_dir).type_counts().withColumnRenamed("accidents", "feed_accidents")
     joined = files.join(feed, "aircraft_type", "full")
     return joined.select(
         "aircraft_type",

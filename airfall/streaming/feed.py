@@ -7,7 +7,7 @@ same key corrects the report, and a NULL value deletes it.
 * :func:`start_feed_ingest` appends every typed message to a table and
   quarantines incomplete payloads, through Spark's exactly-once file sink.
 * :func:`start_feed_dedup` keeps each delivered report version once.
-* :class:`FeedPipeline` maintains the current reports and the running report
+* :class:`FeedReports` maintains the current reports and the running report
   aggregates over them, and publishes changed type counts to the keyed store
   after each batch.
 * :func:`start_windowed_arrivals` counts arrivals per hour of message time
@@ -184,7 +184,7 @@ def _partials(reports: DataFrame, touched: list[int]) -> DataFrame:
     return partial.unionByName(sentinels)
 
 
-class FeedPipeline:
+class FeedReports:
     """Current feed reports and running aggregates, maintained batch by batch.
 
     State lives under ``state_dir``: ``reports`` (bucketed current reports

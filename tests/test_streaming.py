@@ -47,10 +47,10 @@ def run_waves(spark, root, first, second, start):
 
 
 @pytest.fixture(scope="module")
-def pipeline(spark, waves):
+def feed_state(spark, waves):
     root, first, second = waves
     store = KeyedStore(spark, f"{root}/store")
-    p = S.FeedPipeline(spark, f"{root}/state", buckets=8, store=store)
+    p = S.FeedReports(spark, f"{root}/state", buckets=8, store=store)
     run_waves(spark, root, first, second, lambda s: p.start(s, f"{root}/ckpt"))
     return p
 
@@ -68,9 +68,9 @@ def rows(df, cols):
                   key=lambda t: tuple((x is None, "" if x is None else x) for x in t))
 
 
-def test_latest_reports(spark, sf001, pipeline):
+def test_latest_reports(spark, sf001, feed_state):
     cols = ["key", "partition", "offset", "raw_line", "n_fields", "aircraft_type", "aboard", "fatalities", "year"]
-    assert rows(pipeline.latest_reports(), cols) == rows(batch_latest(spark, sf001), cols)
+    assert rows(feed_state.latest_reports(), cols) == rows(batch_latest(spark, sf001), cols)
 
 
 @pytest.mark.parametrize("name,spec", [
@@ -79,9 +79,9 @@ def test_latest_reports(spark, sf001, pipeline):
     ("monthly_counts", R.MONTHLY_ACCIDENT_COUNTS),
     ("yearly_ratio", R.YEARLY_FATALITY_RATIO),
 ])
-def test_running_aggregates(spark, sf001, pipeline, name, spec):
+def test_running_aggregates(spark, sf001, feed_state, name, spec):
     expected = spec.compute(batch_latest(spark, sf001)).collect()
-    got = getattr(pipeline, name)().collect()
+    got = getattr(feed_state, name)().collect()
     e = {r[0]: r[1] for r in expected}
     g = {r[0]: r[1] for r in got}
     assert e.keys() == g.keys()
@@ -92,20 +92,20 @@ def test_running_aggregates(spark, sf001, pipeline, name, spec):
             assert g[k] == v
 
 
-def test_store_holds_final_counts(spark, sf001, pipeline):
+def test_store_holds_final_counts(spark, sf001, feed_state):
     counts = {r[0]: str(r[1]) for r in R.TYPE_ACCIDENT_COUNTS.compute(batch_latest(spark, sf001)).collect()}
-    cells = {r.row_key: r.value for r in pipeline.store.cells().collect()}
+    cells = {r.row_key: r.value for r in feed_state.store.cells().collect()}
     for k, v in counts.items():
         assert cells[k] == v
     assert all(v == "0" for k, v in cells.items() if k not in counts)
 
 
-def test_replaying_a_batch_changes_nothing(spark, sf001, pipeline):
-    before = rows(pipeline.latest_reports(), ["key", "partition", "offset"])
-    counts = rows(pipeline.type_counts(), ["aircraft_type", "accidents"])
-    pipeline.process(read_feed(spark, sf001).limit(200), 999)
-    assert rows(pipeline.latest_reports(), ["key", "partition", "offset"]) == before
-    assert rows(pipeline.type_counts(), ["aircraft_type", "accidents"]) == counts
+def test_replaying_a_batch_changes_nothing(spark, sf001, feed_state):
+    before = rows(feed_state.latest_reports(), ["key", "partition", "offset"])
+    counts = rows(feed_state.type_counts(), ["aircraft_type", "accidents"])
+    feed_state.process(read_feed(spark, sf001).limit(200), 999)
+    assert rows(feed_state.latest_reports(), ["key", "partition", "offset"]) == before
+    assert rows(feed_state.type_counts(), ["aircraft_type", "accidents"]) == counts
 
 
 def test_ingest_and_quarantine(spark, sf001, waves, tmp_path_factory):
