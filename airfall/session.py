@@ -36,13 +36,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex}"
 
 
-def stage(df, job: str):
-    """Write ``df`` as a Parquet table under the checkpoint root and return it read back.
+def stage(df, job: str, root: str | None = None):
+    """Write ``df`` as a Parquet table and return it read back.
 
+    The table goes under ``root`` when given, else under the checkpoint root.
     Use it instead of ``checkpoint()`` when the result is read by several
     branches of one plan: a plain table scan can appear any number of times.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, job)
+    path = f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}" if root else new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (any Hadoop file system)."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)

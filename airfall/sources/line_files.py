@@ -46,7 +46,7 @@ def raw_text_rows(df: DataFrame) -> DataFrame:
 MAX_BROADCAST_BLOCKS = 1_000_000
 
 
-def number_lines(raw: DataFrame, root: str) -> DataFrame:
+def number_lines(raw: DataFrame, root: str, staging: str | None = None) -> DataFrame:
     """``(file_name, line_no, value)`` from :func:`raw_text_rows` output.
 
     ``file_name`` is the path relative to ``root``; ``line_no`` is 1-based.
@@ -55,11 +55,13 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     only on the split and the row's place in it, so both reads agree.  The
     block table is broadcast while its counted size is under
     ``MAX_BROADCAST_BLOCKS``, so the lines themselves are never shuffled.
+    The block table is written under ``staging`` when given.
     """
     ids = raw.withColumn("rid", F.monotonically_increasing_id())
     blocks = stage(
         ids.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid")),
         "line-blocks",
+        staging,
     )
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(

@@ -5,7 +5,8 @@ query's checkpoint, so each file is picked up once and a restarted query
 resumes with the files it has not seen.  Every batch numbers the lines of its
 files, parses them like the batch ingest and writes them into a folder named
 after the batch id, so a batch replayed after a failure replaces its own
-output instead of adding to it.
+output instead of adding to it.  Each batch's small staging table is removed
+once its output is written.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airfall.operators.ingest import parse_accidents
+from airfall.session import remove_own
 from airfall.sources.line_files import number_lines, raw_text_rows
 
 STREAM_COLUMNS = (
@@ -37,8 +39,10 @@ def start_line_files_ingest(
     stream = raw_text_rows(reader.text(landing_dir))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = parse_accidents(number_lines(batch, landing_dir)).select(*STREAM_COLUMNS)
+        staging = f"{checkpoint_dir.rstrip('/')}/staging/batch={batch_id}"
+        typed = parse_accidents(number_lines(batch, landing_dir, staging)).select(*STREAM_COLUMNS)
         typed.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        remove_own(spark, staging)
 
     return (
         stream.writeStream.foreachBatch(each_batch)
