@@ -60,6 +60,7 @@ def test_report_cells(spark):
 
 
 def _cells(spark, pairs):
+    """Cells of a made-up table ``T`` for store tests."""
     return spark.createDataFrame(
         [("T", k, "F", "q", v) for k, v in pairs],
         "table_name string, row_key string, family string, qualifier string, value string",
@@ -86,6 +87,7 @@ def test_store_reader_ignores_uncommitted_snapshot(spark, scratch):
 
 
 def test_current_cells_takes_newest_version(spark):
+    # A made-up export: two versions of one cell, a repeated export row, a key with a trailing space.
     export = spark.createDataFrame(
         [("T", "a", "F", "q", "1", 1), ("T", "a", "F", "q", "2", 5), ("T", "a", "F", "q", "2", 5), ("T", "a ", "F", "q", "9", 2)],
         "table_name string, row_key string, family string, qualifier string, value string, t long",
