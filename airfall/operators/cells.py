@@ -18,6 +18,7 @@ PUBLISHED = {
     R.TYPE_ACCIDENT_COUNTS.name: ("AccidentsByFlightType", "Count", "count"),
     R.YEARLY_FATALITY_RATIO.name: ("FatalitiesRatioByYear", "Ratio", "ratio"),
 }
+PUBLISHED_SPECS = (R.TYPE_ACCIDENT_COUNTS, R.YEARLY_FATALITY_RATIO)
 
 
 def to_cells(report: DataFrame, key: str, value_text, table: str, family: str, qualifier: str) -> DataFrame:
@@ -45,6 +46,29 @@ def report_cells_of(spec: R.ReportSpec, report: DataFrame) -> DataFrame:
     return to_cells(report, spec.key, value_text(spec), table, family, qualifier)
 
 
+def cells_of_long(long: DataFrame) -> DataFrame:
+    """Cells of the published reports found in the long form of ``reports.all_reports_long``."""
+    places = F.create_map(
+        *(
+            part
+            for name, (table, family, qualifier) in PUBLISHED.items()
+            for part in (F.lit(name), F.struct(F.lit(table).alias("t"), F.lit(family).alias("f"),
+                                               F.lit(qualifier).alias("q")))
+        )
+    )
+    place = places[F.col("report")]
+    text = F.when(F.col("value_double").isNotNull(), double_text(F.col("value_double"))).otherwise(
+        F.col("value_long").cast("string")
+    )
+    return long.filter(F.col("report").isin(*PUBLISHED)).select(
+        place["t"].alias("table_name"),
+        F.col("key").alias("row_key"),
+        place["f"].alias("family"),
+        place["q"].alias("qualifier"),
+        text.alias("value"),
+    )
+
+
 def publish_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """New cells that add a cell or change its text, with the old text (NULL when added)."""
     key = list(CELL_KEY)

@@ -262,14 +262,14 @@ def acceptance_reconciliation(typed_all: DataFrame) -> DataFrame:
     )
 
 
-def all_reports_long(typed: DataFrame) -> DataFrame:
-    """All eight reports as ``(report, key, value_long, value_double)`` from one scan.
+def all_reports_long(typed: DataFrame, specs: tuple[ReportSpec, ...] = REPORTS) -> DataFrame:
+    """Reports (all eight by default) as ``(report, key, value_long, value_double)`` from one scan.
 
     Each typed row is expanded into one entry per report that counts it; one
     aggregation on ``(report, key)`` then computes every report together.
     """
     entries = []
-    for s in REPORTS:
+    for s in specs:
         if s.aggregate == "count":
             a, b = F.lit(1).cast("long"), F.lit(None).cast("long")
         elif s.aggregate == "sum":
@@ -291,7 +291,8 @@ def all_reports_long(typed: DataFrame) -> DataFrame:
     agg = exploded.groupBy(F.col("e.report").alias("report"), F.col("e.key").alias("key")).agg(
         F.sum("e.a").alias("a"), F.sum("e.b").alias("b")
     )
-    is_ratio = F.col("report") == YEARLY_FATALITY_RATIO.name
+    ratio_names = [s.name for s in specs if s.aggregate == "ratio"] or [""]
+    is_ratio = F.col("report").isin(*ratio_names)
     return agg.select(
         "report",
         "key",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airfall.operators import reports as R
 from airfall.operators.cells import publish_changes as _changes
-from airfall.operators.cells import publish_cells, report_cells_of
+from airfall.operators.cells import PUBLISHED_SPECS, cells_of_long, publish_cells
 from airfall.plans.reports import typed_accidents
 from airfall.session import checkpoint_root, new_run_dir
 from airfall.sources.store import KeyedStore, current_cells
@@ -23,11 +23,11 @@ def current_store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type counts and yearly ratios as keyed-store cells with their text values."""
-    typed = typed_accidents(spark, tables_dir)
-    return report_cells_of(R.TYPE_ACCIDENT_COUNTS, R.TYPE_ACCIDENT_COUNTS.compute(typed)).unionByName(
-        report_cells_of(R.YEARLY_FATALITY_RATIO, R.YEARLY_FATALITY_RATIO.compute(typed))
-    )
+    """Type counts and yearly ratios as keyed-store cells with their text values.
+
+    Both reports come from one scan and one aggregation of the lines.
+    """
+    return cells_of_long(R.all_reports_long(typed_accidents(spark, tables_dir), PUBLISHED_SPECS))
 
 
 def store_after_publish(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
