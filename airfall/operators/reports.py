@@ -368,29 +368,3 @@ def header_flag(lines: DataFrame) -> DataFrame:
     """Lines with an ``is_header`` column."""
     return lines.withColumn("is_header", is_header(F.col("value")))
 
-
-__all__ = [
-    "aboard_by_year",
-    "accidents_by_month",
-    "accidents_by_type",
-    "accidents_by_year",
-    "complete_records",
-    "fatalities_by_operator",
-    "fatalities_by_type",
-    "fatalities_by_year",
-    "fatality_ratio_by_year",
-    "order_by_key",
-    "rejected_records",
-    "REASONS",
-    "REPORTS",
-    "ReportSpec",
-    "acceptance_reconciliation",
-    "all_reports_long",
-    "fatalities_by_year_and_type",
-    "fatality_ratio_by",
-    "header_flag",
-    "report_rejects",
-    "top_by_value",
-    "type_overview",
-    "yearly_overview",
-]
