@@ -262,11 +262,12 @@ def acceptance_reconciliation(typed_all: DataFrame) -> DataFrame:
     )
 
 
-def all_reports_long(typed: DataFrame, specs: tuple[ReportSpec, ...] = REPORTS) -> DataFrame:
-    """Reports (all eight by default) as ``(report, key, value_long, value_double)`` from one scan.
+def report_entries(specs: tuple[ReportSpec, ...] = REPORTS) -> list[Column]:
+    """Per report, a struct ``(report, key, a, b)`` for rows it counts, else NULL.
 
-    Each typed row is expanded into one entry per report that counts it; one
-    aggregation on ``(report, key)`` then computes every report together.
+    ``a`` is 1 for counts, the measure for sums and the numerator for the
+    ratio; ``b`` is the ratio's denominator.  Summing ``a`` and ``b`` per
+    (report, key) gives every report.
     """
     entries = []
     for s in specs:
@@ -279,14 +280,19 @@ def all_reports_long(typed: DataFrame, specs: tuple[ReportSpec, ...] = REPORTS)
         entries.append(
             F.when(
                 s.accepted(),
-                F.struct(
-                    F.lit(s.name).alias("report"),
-                    F.col(s.key).alias("key"),
-                    a.alias("a"),
-                    b.alias("b"),
-                ),
+                F.struct(F.lit(s.name).alias("report"), F.col(s.key).alias("key"), a.alias("a"), b.alias("b")),
             )
         )
+    return entries
+
+
+def all_reports_long(typed: DataFrame, specs: tuple[ReportSpec, ...] = REPORTS) -> DataFrame:
+    """Reports (all eight by default) as ``(report, key, value_long, value_double)`` from one scan.
+
+    Each typed row is expanded into one entry per report that counts it; one
+    aggregation on ``(report, key)`` then computes every report together.
+    """
+    entries = report_entries(specs)
     exploded = typed.select(F.explode(F.array(*entries)).alias("e")).filter(F.col("e").isNotNull())
     agg = exploded.groupBy(F.col("e.report").alias("report"), F.col("e.key").alias("key")).agg(
         F.sum("e.a").alias("a"), F.sum("e.b").alias("b")
