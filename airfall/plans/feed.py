@@ -62,7 +62,7 @@ def run_feed_reports(spark: SparkSession, tables_dir: str, run_dir: str | None =
     run = run_dir or new_run_dir(spark, "feed")
     store = None
     if with_store:
-        store = KeyedStore(spark, f"{run}/store")
+        store = KeyedStore(spark, f"{run}/store", keep=3)
         store.seed(current_cells(read_store_export(spark, tables_dir)).select(*CELL_KEY, "value"))
     reports = S.FeedReports(spark, f"{run}/state", store=store)
     _await(reports.start(feed_table_stream(spark, tables_dir), f"{run}/checkpoints"))

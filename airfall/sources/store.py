@@ -26,9 +26,13 @@ TABLE_SCHEMA = "table_name string, family string"
 class KeyedStore:
     """Versioned snapshots of keyed cells under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        """``keep``: how many newest snapshots to retain; older snapshots that this
+        object committed are removed after each publish (others are never touched)."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._own: list[int] = []
 
     # -- file system helpers (Hadoop FileSystem, so any shared storage works) --
     def _fs_path(self, path: str):
@@ -71,11 +75,23 @@ class KeyedStore:
     # -- writing --
     def _commit(self, cells: DataFrame, tables: DataFrame) -> DataFrame:
         versions = self.versions()
-        target = self._snapshot((versions[-1] + 1) if versions else 0)
+        version = (versions[-1] + 1) if versions else 0
+        target = self._snapshot(version)
         tables.distinct().coalesce(1).write.mode("errorifexists").parquet(f"{target}/tables")
         cells.write.mode("errorifexists").parquet(f"{target}/cells")
+        self._own.append(version)
+        self._prune(versions + [version])
         return self.spark.read.parquet(f"{target}/cells")
 
+    def _prune(self, versions: list[int]) -> None:
+        if not self.keep:
+            return
+        retained = set(sorted(versions)[-self.keep:])
+        for v in [v for v in self._own if v not in retained]:
+            fs, path = self._fs_path(self._snapshot(v))
+            fs.delete(path, True)
+            self._own.remove(v)
+
     def seed(self, cells: DataFrame) -> DataFrame:
         """Write ``cells`` as the first state of an empty store (a no-op when one exists)."""
         if self.versions():

@@ -78,6 +78,15 @@ def test_store_upsert_keeps_old_cells_and_is_idempotent(spark, scratch):
     assert {tuple(r) for r in store.tables().collect()} == {("T", "F")}
 
 
+def test_store_retention_removes_only_its_own_snapshots(spark, scratch):
+    KeyedStore(spark, f"{scratch}/store").upsert(_cells(spark, [("a", "1")]))
+    store = KeyedStore(spark, f"{scratch}/store", keep=2)
+    for i in range(4):
+        store.upsert(_cells(spark, [("b", str(i))]))
+    assert store.versions() == [0, 3, 4]
+    assert {r.row_key: r.value for r in store.cells().collect()} == {"a": "1", "b": "3"}
+
+
 def test_store_reader_ignores_uncommitted_snapshot(spark, scratch):
     store = KeyedStore(spark, f"{scratch}/store")
     store.upsert(_cells(spark, [("a", "1")]))
