@@ -262,6 +262,27 @@ def acceptance_reconciliation(typed_all: DataFrame) -> DataFrame:
     )
 
 
+def yearly_survivors(typed: DataFrame) -> DataFrame:
+    """Per year: accidents, people aboard, survivors and the survival rate.
+
+    Rows are those the yearly ratio counts (11+ fields, a year, both
+    measures).  A row's survivors are ``aboard - fatalities``, never below
+    zero (deaths on the ground are a separate column and never counted here).
+    The rate is survivors over people aboard, NaN when nobody was aboard.
+    """
+    survivors = F.greatest(F.col("aboard") - F.col("fatalities"), F.lit(0))
+    return (
+        typed.filter(YEARLY_FATALITY_RATIO.accepted())
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("accidents"),
+            F.sum("aboard").alias("aboard"),
+            F.sum(survivors).alias("survivors"),
+        )
+        .withColumn("survival_rate", ratio(F.col("survivors"), F.col("aboard")))
+    )
+
+
 def report_entries(specs: tuple[ReportSpec, ...] = REPORTS) -> list[Column]:
     """Per report, a struct ``(report, key, a, b)`` for rows it counts, else NULL.
 

@@ -203,3 +203,11 @@ TYPE_FATALITY_RATIO_SQL = _over_typed(
     f"CAST(sum(aboard) AS BIGINT) AS aboard, {_RATIO} AS ratio FROM typed "
     "WHERE n_fields >= 13 AND aircraft_type <> '' AND aboard IS NOT NULL AND fatalities IS NOT NULL GROUP BY 1"
 )
+
+YEARLY_SURVIVORS_SQL = _over_typed(
+    "SELECT year, count(*) AS accidents, CAST(sum(aboard) AS BIGINT) AS aboard, "
+    "CAST(sum(greatest(aboard - fatalities, 0)) AS BIGINT) AS survivors, "
+    "CASE WHEN sum(aboard) <> 0 THEN CAST(sum(greatest(aboard - fatalities, 0)) AS DOUBLE) / CAST(sum(aboard) AS DOUBLE) "
+    "WHEN sum(greatest(aboard - fatalities, 0)) = 0 THEN CAST('nan' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END AS survival_rate "
+    "FROM typed WHERE n_fields >= 11 AND year IS NOT NULL AND aboard IS NOT NULL AND fatalities IS NOT NULL GROUP BY 1"
+)

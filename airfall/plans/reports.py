@@ -203,3 +203,8 @@ def operator_fatality_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def type_fatality_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact aircraft type: accidents, fatalities, people aboard and fatalities per person aboard."""
     return R.fatality_ratio_by(typed_accidents(spark, tables_dir), R.TYPE_FATALITY_RATIO)
+
+
+def yearly_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: accidents, people aboard, survivors and the share of people aboard who survived."""
+    return R.yearly_survivors(typed_accidents(spark, tables_dir))

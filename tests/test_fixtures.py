@@ -243,3 +243,9 @@ def test_compat_flag_runs_the_legacy_jobs(spark, scratch):
     assert months == EXPECTED[R.MONTHLY_ACCIDENT_COUNTS]
     with open([f for f in __import__("glob").glob(f"{scratch}/m/part-*")][0]) as fh:
         assert fh.read().splitlines()[0] == "1950-01\t2"
+
+
+def test_golden_survivors(spark):
+    typed = parse_accidents(lines_df(spark, GOLDEN))
+    rows = {r.year: (r.accidents, r.aboard, r.survivors) for r in R.yearly_survivors(typed).collect()}
+    assert rows == {"1950": (3, 60, 45), "1972": (2, 8, 4), "1999": (1, 0, 0), "2001": (1, 0, 0)}

@@ -26,6 +26,7 @@ CASES = [
     ("top_operators_by_fatalities", S.TOP_OPERATORS_BY_FATALITIES_SQL),
     ("operator_fatality_ratio", S.OPERATOR_FATALITY_RATIO_SQL),
     ("type_fatality_ratio", S.TYPE_FATALITY_RATIO_SQL),
+    ("yearly_survivors", S.YEARLY_SURVIVORS_SQL),
 ]
 
 
