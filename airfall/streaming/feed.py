@@ -30,6 +30,7 @@ from airfall.functions.text import ratio
 from airfall.operators import reports as R
 from airfall.operators.cells import report_cells_of
 from airfall.operators.ingest import parse_lines
+from airfall.session import remove_own
 from airfall.sources.store import KeyedStore
 from airfall.streaming.keyed_table import MergeTable
 
@@ -109,7 +110,7 @@ def start_feed_dedup(
             "_value_key", F.coalesce(F.col("value"), F.lit("\u0000null"))
         )
         _, _, _, stage = table.merge(keyed, staging)
-        table._remove_own(stage)
+        remove_own(spark, stage)
         (
             rows.filter(F.col("key").isNull())
             .write.mode("overwrite")
@@ -235,7 +236,7 @@ class FeedReports:
                 )
                 if self.store is not None:
                     self._publish(versions, previous)
-            self.table._remove_own(staging)
+            remove_own(self.spark, staging)
         finally:
             batch.unpersist()
 
@@ -279,6 +280,7 @@ class FeedReports:
         )
 
     def _totals(self, agg: str) -> DataFrame:
+        """Sums of one aggregate's partials over all buckets, groups with a counted report only."""
         parts = self.spark.read.parquet(f"{self.state_dir}/partials")
         return (
             parts.filter((F.col("agg") == agg) & F.col("grp").isNotNull())
@@ -288,21 +290,25 @@ class FeedReports:
         )
 
     def type_counts(self) -> DataFrame:
+        """``(aircraft_type, accidents)`` over the current reports."""
         return self._totals("type_counts").select(
             F.col("grp").alias("aircraft_type"), F.col("n").alias("accidents")
         )
 
     def yearly_ratio(self) -> DataFrame:
+        """``(year, ratio)``: summed fatalities over summed people aboard of the current reports."""
         return self._totals("yearly_ratio").select(
             F.col("grp").alias("year"), ratio(F.col("fat"), F.col("abo")).alias("ratio")
         )
 
     def operator_fatalities(self) -> DataFrame:
+        """``(operator, fatalities)`` over the current reports."""
         return self._totals("operator_fatalities").select(
             F.col("grp").alias("operator"), F.col("fat").alias("fatalities")
         )
 
     def monthly_counts(self) -> DataFrame:
+        """``(year_month, accidents)`` over the current reports."""
         return self._totals("monthly_counts").select(
             F.col("grp").alias("year_month"), F.col("n").alias("accidents")
         )

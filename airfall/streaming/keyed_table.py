@@ -51,10 +51,6 @@ class MergeTable:
         fs, p = self._fs(self.path)
         return bool(fs.exists(p))
 
-    def _remove_own(self, path: str) -> None:
-        fs, p = self._fs(path)
-        fs.delete(p, True)
-
     # -- reading --
     def read(self) -> DataFrame:
         """All rows, tombstones included, with their ``bucket`` column."""
