@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airfall.session import stage
+from airfall.session import cut, stage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,19 +24,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
     """
-    both = (
+    both = cut(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .filter(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
-    labels = (
+    labels = cut(
         nodes.select("id", F.col("id").alias("label"))
         .unionByName(both.select(F.col("dst").alias("id"), F.col("src").alias("label")))
         .groupBy("id")
         .agg(F.min("label").alias("label"))
-        .checkpoint()
     )
     while True:
         pushed = both.join(labels.withColumnRenamed("id", "src"), "src").select(
@@ -44,10 +42,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         spread = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (
+        jumped = cut(
             spread.join(parent, "label", "left")
             .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .checkpoint()
         )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "id")
@@ -66,7 +63,7 @@ def same_accident_clusters(typed: DataFrame) -> DataFrame:
     Links: the same non-empty registration and year, or the same non-empty
     date text and location text.
     """
-    rows = typed.filter(F.col("n_fields") >= 13).select(
+    rows = cut(typed.filter(F.col("n_fields") >= 13).select(
         "file_name",
         "line_no",
         F.when(
@@ -77,7 +74,7 @@ def same_accident_clusters(typed: DataFrame) -> DataFrame:
             (F.col("date_raw") != "") & (F.col("location") != ""),
             F.concat_ws("\u0001", F.lit("at"), "date_raw", "location"),
         ).alias("k2"),
-    ).filter(F.col("k1").isNotNull() | F.col("k2").isNotNull()).checkpoint()
+    ).filter(F.col("k1").isNotNull() | F.col("k2").isNotNull()))
     keys = (
         rows.select(F.explode(F.array("k1", "k2")).alias("key"))
         .filter(F.col("key").isNotNull())
@@ -94,9 +91,9 @@ def same_accident_clusters(typed: DataFrame) -> DataFrame:
         F.col("id1").alias("src"), F.col("id2").alias("dst")
     )
     comps = connected_components(keys.select("id"), edges)
-    member = rows_ids.join(comps.withColumnRenamed("id", "node"), "node").select(
+    member = cut(rows_ids.join(comps.withColumnRenamed("id", "node"), "node").select(
         "file_name", "line_no", "component"
-    ).checkpoint()
+    ))
     stats = member.groupBy("component").agg(
         F.min(F.struct("file_name", "line_no")).alias("first"), F.count(F.lit(1)).alias("cluster_size")
     ).filter(F.col("cluster_size") >= 2)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airfall.functions.csv_fields import is_header, quote_count
+from airfall.session import cut
 
 CHUNK_LINES = 1 << 16
 
@@ -97,7 +98,7 @@ def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
 
 def reassemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """``(file_name, first_line_no, last_line_no, text)``: one row per logical record."""
-    states = line_states(lines, chunk_lines).filter(F.col("h") == 0).checkpoint()
+    states = cut(line_states(lines, chunk_lines).filter(F.col("h") == 0))
     single = states.filter(F.col("start") & F.col("closes")).select(
         "file_name",
         F.col("line_no").alias("first_line_no"),

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airfall.session import cut
+
 # Relative standard deviation of the distinct-count sketch: at this setting the
 # estimates stay within a few percent of the exact count.
 DISTINCT_RSD = 0.01
@@ -80,11 +82,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float, max_error: float) ->
     value below ``share - max_error`` is.  Only NULL-free columns are supported.
     """
     k = int(1 / max_error) + 1
-    merged = (
+    merged = cut(
         misra_gries(df, column, k)
         .groupBy("item")
         .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-        .checkpoint()
     )
     n = merged.agg(F.sum("total")).first()[0] or 0
     return merged.filter(

@@ -54,3 +54,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def cut(df):
+    """``df`` checkpointed reliably in the session's checkpoint folder (lineage cut here)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
