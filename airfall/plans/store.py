@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import os
-
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from airfall.operators import reports as R
@@ -13,6 +9,7 @@ from airfall.operators.cells import publish_changes as _changes
 from airfall.operators.cells import PUBLISHED_SPECS, cells_of_long, publish_cells
 from airfall.plans.reports import typed_accidents
 from airfall.session import checkpoint_root, new_run_dir
+from airfall.sinks.cell_files import DirectoryCellClient
 from airfall.sources.store import KeyedStore, current_cells
 from airfall.sources.tables import CELL_KEY, read_store_export
 
@@ -47,44 +44,6 @@ def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _changes(old, report_cells(spark, tables_dir))
 
 
-def local_path(uri: str) -> str:
-    """A plain file-system path for a path or ``file:`` URI; other schemes are refused."""
-    if uri.startswith("file:"):
-        return "/" + uri[len("file:"):].lstrip("/")
-    if "://" in uri:
-        raise ValueError(f"not a local or mounted path: {uri}")
-    return uri
-
-
-class DirectoryCellClient:
-    """A keyed-store client that keeps each task's puts as one JSON-lines file.
-
-    Files are named by the Spark partition, so a retried task overwrites its
-    own file and puts stay idempotent.  Useful where no keyed-store service
-    is reachable; the folder must be a local or mounted path (or ``file:``
-    URI) that every executor can write.
-    """
-
-    def __init__(self, folder: str):
-        folder = local_path(folder)
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"part-{part:05d}.jsonl")
-        self._rows: list[str] = []
-        self._tables: set[tuple[str, str]] = set()
-
-    def ensure_table(self, table: str, family: str) -> None:
-        self._tables.add((table, family))
-
-    def put(self, table: str, row_key: str, family: str, qualifier: str, value: str) -> None:
-        self._rows.append(json.dumps([table, row_key, family, qualifier, value]))
-
-    def close(self) -> None:
-        with open(self._path, "w", encoding="utf-8") as out:
-            out.write("\n".join(self._rows))
-
-
 def publish_to_keyed_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish type-count and ratio cells from the executors; one status row per cell."""
     checkpoint_root(spark)

@@ -1 +1 @@
-"""Writers for report text files."""
+"""Writers for report text files and a file-backed keyed-store client."""

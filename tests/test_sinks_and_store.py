@@ -165,7 +165,7 @@ def test_java_double_text_round_trips():
 
 
 def test_directory_client_writes_under_file_uri(spark, scratch):
-    from airfall.plans.store import DirectoryCellClient, local_path
+    from airfall.sinks.cell_files import DirectoryCellClient, local_path
 
     assert local_path("file:///a/b") == "/a/b" and local_path("file:/a/b") == "/a/b"
     folder = f"file:{scratch}/cells"
