@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airfall.operators import reports as R
 from airfall.plans import compat as C
-from airfall.operators.cells import PUBLISHED, report_cells_of, value_text
+from airfall.operators.cells import PUBLISHED, to_cells, value_text
 from airfall.operators.ingest import parse_accidents, parse_lines
 from airfall.session import checkpoint_root, new_run_dir
 from airfall.sinks.text import write_tsv, write_tuples
@@ -109,13 +109,15 @@ def _published_job(
     store_dir: str | None,
 ) -> DataFrame:
     checkpoint_root(spark)
-    report = spec.compute(typed_accidents(spark, tables_dir)).checkpoint()
+    # The value's text is computed once and kept with the report for both sinks.
+    report = spec.compute(typed_accidents(spark, tables_dir)).withColumn("_text", value_text(spec)).checkpoint()
     run = out_dir or new_run_dir(spark, spec.name)
     store = KeyedStore(spark, store_dir or f"{run}/store")
-    store.upsert(report_cells_of(spec, report))
-    text = report.withColumn(spec.value_name, value_text(spec))
-    write_tuples(text, spec.key, spec.value_name, f"{run}/tuples")
-    return report
+    table, family, qualifier = PUBLISHED[spec.name]
+    store.upsert(to_cells(report, spec.key, F.col("_text"), table, family, qualifier))
+    write_tuples(report.select(spec.key, F.col("_text").alias(spec.value_name)),
+                 spec.key, spec.value_name, f"{run}/tuples")
+    return report.drop("_text")
 
 
 def type_accident_counts(

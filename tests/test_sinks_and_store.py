@@ -173,3 +173,14 @@ def test_directory_client_writes_under_file_uri(spark, scratch):
                            lambda: DirectoryCellClient(folder)).collect()
     assert {r.status for r in result} == {"stored"}
     assert os.listdir(f"{scratch}/cells") == ["part-00000.jsonl"]
+
+
+def test_published_ratio_job_writes_store_and_tuples(spark, sf0001, scratch):
+    from airfall.plans import reports as P
+
+    report = {r.year: r.ratio for r in P.yearly_fatality_ratio(spark, sf0001, out_dir=f"{scratch}/run").collect()}
+    cells = KeyedStore(spark, f"{scratch}/run/store").cells().collect()
+    assert {c.row_key: c.value for c in cells} == {y: java_double_text(v) for y, v in report.items()}
+    assert {(c.table_name, c.family, c.qualifier) for c in cells} == {("FatalitiesRatioByYear", "Ratio", "ratio")}
+    _, lines = read_lines(f"{scratch}/run/tuples")
+    assert sorted(lines) == sorted(f"({y},{java_double_text(v)})" for y, v in report.items())
