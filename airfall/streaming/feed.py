@@ -185,6 +185,24 @@ def _partials(reports: DataFrame, touched: list[int]) -> DataFrame:
     return partial.unionByName(sentinels)
 
 
+def state_buckets(spark: SparkSession, state_dir: str, wanted: int | None) -> int:
+    """Bucket count of the state under ``state_dir``, fixed by the first run that wrote it."""
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    existing = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("reports-b") and name[len("reports-b"):].isdigit():
+                existing.append(int(name[len("reports-b"):]))
+    if existing:
+        if wanted is not None and wanted != existing[0]:
+            raise ValueError(f"state under {state_dir} uses {existing[0]} buckets, not {wanted}")
+        return existing[0]
+    return wanted or max(2 * sc.defaultParallelism, 8)
+
+
 class FeedReports:
     """Current feed reports and running aggregates, maintained batch by batch.
 
@@ -193,14 +211,16 @@ class FeedReports:
     given, published type counts in the keyed store.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64,
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int | None = None,
                  store: KeyedStore | None = None):
+        """``buckets`` defaults to twice the session's parallelism for new state; existing
+        state keeps the count it was written with (another count is refused)."""
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.buckets = buckets
+        self.buckets = state_buckets(spark, self.state_dir, buckets)
         self.store = store
         self.table = MergeTable(
-            spark, f"{self.state_dir}/reports", ["report_id"], ["offset"], "max", buckets
+            spark, f"{self.state_dir}/reports-b{self.buckets}", ["report_id"], ["offset"], "max", self.buckets
         )
 
     def _versions(self, batch: DataFrame) -> DataFrame:

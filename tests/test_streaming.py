@@ -161,3 +161,11 @@ def test_windowed_arrivals_emit_closed_hours(spark, sf001, tmp_path_factory):
         if r.w.end <= watermark
     }
     assert got == expected and len(got) > 0
+
+
+def test_state_keeps_its_bucket_count(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("buckets"))
+    os.makedirs(f"{root}/state/reports-b12")
+    assert S.FeedReports(spark, f"{root}/state").buckets == 12
+    with pytest.raises(ValueError):
+        S.FeedReports(spark, f"{root}/state", buckets=8)
