@@ -56,15 +56,17 @@ def feed_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
 
 
 def run_feed_reports(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                     seed_store: bool = False) -> S.FeedReports:
+                     publish: bool = False, seed_store: bool = False) -> S.FeedReports:
     """Run the current-report stream over the whole topic and return it for reading.
 
-    Type counts are published to a keyed store after every batch; with
-    ``seed_store`` the store starts from the current cells of the store export.
+    With ``publish`` type counts go to a keyed store after every batch; with
+    ``seed_store`` that store starts from the current cells of the store export.
     """
     checkpoint_root(spark)
     run = run_dir or new_run_dir(spark, "feed")
-    store = KeyedStore(spark, f"{run}/store", keep=3)
+    store = None
+    if publish or seed_store:
+        store = KeyedStore(spark, f"{run}/store", keep=3)
     if seed_store:
         store.seed(current_cells(read_store_export(spark, tables_dir)).select(*CELL_KEY, "value"))
     reports = S.FeedReports(spark, f"{run}/state", store=store)
@@ -79,7 +81,7 @@ def feed_latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_type_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents per aircraft type over the current reports, published to the store per batch."""
-    return run_feed_reports(spark, tables_dir).type_counts()
+    return run_feed_reports(spark, tables_dir, publish=True).type_counts()
 
 
 def feed_store_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
