@@ -8,7 +8,8 @@ keys, and a key shared by a third of all rows is just one node.
 Components are found by min-label propagation with pointer jumping, each
 round a few joins and one aggregation, checkpointed so lineage stays short.
 Labels only decrease and always name a node of the same component, so the
-loop stops at the exact components; it runs until nothing changes.
+loop stops at the exact components; it runs until nothing changes, which an
+unchanged sum of all labels shows without a join.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.min("label").alias("label"))
     )
+    def label_sum(df: DataFrame):
+        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+    total = label_sum(labels)
     while True:
         pushed = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
@@ -46,15 +51,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             spread.join(parent, "label", "left")
             .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
+        # Labels never grow, so an unchanged sum means no label changed.
+        new_total = label_sum(jumped)
         labels = jumped
-        if changed == 0:
+        if new_total == total:
             return labels.select("id", F.col("label").alias("component"))
+        total = new_total
 
 
 def same_accident_clusters(typed: DataFrame) -> DataFrame:
