@@ -104,31 +104,46 @@ PUBLISH_RESULT_SCHEMA = (
 def publish_cells(cells: DataFrame, client_factory: Callable[[], CellClient]) -> DataFrame:
     """Send cells to an external keyed store from the executors.
 
-    Each task opens one client and writes its cells.  A failed put (an
-    ``OSError``) is reported in the result and the task continues; failing to
-    connect or to create a table fails the task, and Spark retries it.  Puts
-    are idempotent, so a retried task does no harm.  The result has one row
-    per cell with ``status`` ``stored`` or ``failed``.  It is lazy: run one
-    action on it (for example write it) to publish.
+    Each task opens one client and writes its cells.  A client with a
+    ``put_many(rows)`` method gets each Arrow batch in one call; if that call
+    fails with an ``OSError`` the batch is retried cell by cell, so every
+    failed cell is still named.  A failed put (an ``OSError``) is reported in
+    the result and the task continues; failing to connect or to create a
+    table fails the task, and Spark retries it.  Puts are idempotent, so a
+    retried task does no harm.  The result has one row per cell with
+    ``status`` ``stored`` or ``failed``.  It is lazy: run one action on it
+    (for example write it) to publish.
     """
 
+    def put_each(client, rows) -> tuple[list[str], list[str | None]]:
+        status, error = [], []
+        for row in rows:
+            try:
+                client.put(*row)
+                status.append("stored")
+                error.append(None)
+            except OSError as exc:
+                status.append("failed")
+                error.append(f"{type(exc).__name__}: {exc}")
+        return status, error
+
     def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         ensured: set[tuple[str, str]] = set()
         try:
             for pdf in batches:
-                status, error = [], []
-                for row in pdf.itertuples(index=False):
-                    if (row.table_name, row.family) not in ensured:
-                        client.ensure_table(row.table_name, row.family)
-                        ensured.add((row.table_name, row.family))
+                for table_family in set(zip(pdf["table_name"], pdf["family"])) - ensured:
+                    client.ensure_table(*table_family)
+                    ensured.add(table_family)
+                rows = list(zip(pdf["table_name"], pdf["row_key"], pdf["family"], pdf["qualifier"], pdf["value"]))
+                if hasattr(client, "put_many"):
                     try:
-                        client.put(row.table_name, row.row_key, row.family, row.qualifier, row.value)
-                        status.append("stored")
-                        error.append(None)
-                    except OSError as exc:
-                        status.append("failed")
-                        error.append(f"{type(exc).__name__}: {exc}")
+                        client.put_many(rows)
+                        yield pdf.assign(status="stored", error=None)
+                        continue
+                    except OSError:
+                        pass
+                status, error = put_each(client, rows)
                 yield pdf.assign(status=status, error=error)
         finally:
             client.close()

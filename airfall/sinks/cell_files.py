@@ -41,6 +41,10 @@ class DirectoryCellClient:
     def put(self, table: str, row_key: str, family: str, qualifier: str, value: str) -> None:
         self._rows.append(json.dumps([table, row_key, family, qualifier, value]))
 
+    def put_many(self, rows) -> None:
+        """Buffer a batch of ``(table, row_key, family, qualifier, value)`` cells."""
+        self._rows.extend(json.dumps(list(r)) for r in rows)
+
     def close(self) -> None:
         with open(self._path, "w", encoding="utf-8") as out:
             out.write("\n".join(self._rows))

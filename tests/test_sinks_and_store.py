@@ -131,6 +131,24 @@ class FlakyClient:
         pass
 
 
+class FlakyBatchClient(FlakyClient):
+    """Test client with batched puts; a batch holding row key ``b`` fails as a whole."""
+
+    def put_many(self, rows):
+        if any(r[1] == "b" for r in rows):
+            raise OSError("batch refused")
+        for r in rows:
+            self.put(*r)
+
+
+def test_batched_publish_falls_back_to_single_puts(spark, scratch):
+    folder = scratch
+    cells = _cells(spark, [("a", "1"), ("b", "2"), ("c", "3"), ("d", "4")]).repartition(2, "row_key")
+    result = publish_cells(cells, lambda: FlakyBatchClient(folder)).collect()
+    assert {r.row_key: r.status for r in result} == {"a": "stored", "b": "failed", "c": "stored", "d": "stored"}
+    assert sorted(os.listdir(folder)) == ["a", "c", "d"]
+
+
 def test_publish_reports_failed_cells_and_continues(spark, scratch):
     folder = scratch
     result = publish_cells(_cells(spark, [("a", "1"), ("b", "2"), ("c", "3")]).repartition(1),
