@@ -130,8 +130,9 @@ def py_terms(summaries):
     return sorted((t, rec[t], occ[t]) for t in occ)
 
 
-def test_term_frequencies_match_python(spark, sf0001):
-    typed = parse_accidents(read_accident_lines(spark, sf0001))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_term_frequencies_match_python(spark, data_root, folder):
+    typed = parse_accidents(read_accident_lines(spark, f"{data_root}/{folder}"))
     # Invented summaries that need full case folding.
     extra = parse_accidents(lines_df(spark, [
         "1/1/2000,,,,,,T,,,1,1,0,STRASSE Straße straße",
