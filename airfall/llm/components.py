@@ -1,13 +1,16 @@
 """Connected components of a graph given as an edge table, by repeated contraction.
 
-Each round points every node to the neighbour (or itself) with the smallest
-hash and replaces edges by edges between those.  The edge table shrinks
-geometrically, since the hashed order is random.  No node's neighbours are ever
-gathered: only minima move, which Spark combines before shuffling.
+Each round points every node to its first neighbour, or to itself if it comes
+first, and replaces edges by edges between those.  Odd rounds order nodes by id,
+which collapses stars around a smallest id at once.  Even rounds order them by a
+hash, so chains in id order shrink geometrically too.  No node's neighbours are
+ever gathered: only minima move, which Spark combines before shuffling.
 """
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     session's checkpoint folder, so a lost executor costs one round at most.
     """
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL")
-    # xxhash64 of a single bigint is a bijection, so hashes can stand for the nodes.
     linked = stage(edges.where("a <> b").select("a", "b").distinct(), "edges")
     nodes = linked.select(F.explode(F.array("a", "b")).alias("id")).union(edges.where("a = b").select("a")).distinct()
-    labels = nodes.select("id", F.xxhash64("id").alias("label"))
-    linked = linked.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-    while not linked.isEmpty():
-        both = linked.union(linked.select("b", "a"))
-        parents = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        parents = stage(parents.select("node", F.least("node", "parent").alias("parent")), "parents")
+    labels = nodes.select("id", F.col("id").alias("label"))
+    for order in cycle([F.col, F.xxhash64]):
+        if linked.isEmpty():
+            break
+        both = linked.union(linked.select("b", "a")).withColumnRenamed("a", "node")
+        first = both.groupBy("node").agg(F.min_by("b", order("b")).alias("first"))
+        parents = stage(
+            first.select("node", F.when(order("first") < order("node"), F.col("first")).otherwise(F.col("node")).alias("parent")), "parents"
+        )
         labels = labels.join(parents, labels["label"] == parents["node"], "left").select(
             "id", F.coalesce("parent", "label").alias("label")
         )
