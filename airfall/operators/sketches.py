@@ -2,19 +2,14 @@
 
 * distinct operators per year: HyperLogLog++ (``approx_count_distinct``);
 * fatality percentiles per year: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy-hitter operators: Misra-Gries summaries built per partition and merged.
+* heavy-hitter operators: frequent-items sketches (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airfall.session import cut
-
 # Relative standard deviation of the distinct-count sketch: at this setting the
 # estimates stay within a few percent of the exact count.
 DISTINCT_RSD = 0.01
@@ -36,58 +31,18 @@ def approx_percentiles_by(df: DataFrame, key: str, value: str, named: dict[str,
     )
 
 
-def _prune(counters: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count and drop what reaches zero."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counters.items() if c > cut}
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries of ``column`` with at most ``k`` counters each.
-
-    Output rows are ``(item, count, total)``: candidate counts, plus one row
-    per partition with ``item`` NULL and ``total`` its row count.  Summed over
-    partitions, each candidate's count underestimates its true count by at
-    most ``n / (k + 1)``, and every item above that bound is present.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for item, c in pdf[column].value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            counters = _prune(counters, k)
-        items = list(counters)
-        yield pd.DataFrame(
-            {
-                "item": items + [None],
-                "count": [counters[i] for i in items] + [0],
-                "total": [0] * len(items) + [total],
-            }
-        )
-
-    return df.select(column).mapInPandas(summarize, "item string, count long, total long")
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float, max_error: float) -> DataFrame:
     """Values of ``column`` on at least ``share`` of the rows, with estimated row counts.
 
-    ``k`` counters per summary bound the undercount by ``max_error * n``.  A
-    value is reported when its estimate is at least ``(share - max_error) * n``,
-    so every value with a true share of at least ``share`` is reported and no
-    value below ``share - max_error`` is.  Only NULL-free columns are supported.
+    A frequent-items sketch tracks enough values to keep its error below
+    ``max_error`` of the rows.  A value is reported when its estimate is at least
+    ``(share - max_error)`` of them, so every value with a true share of at least
+    ``share`` is reported.  Only NULL-free columns are supported.
     """
-    k = int(1 / max_error) + 1
-    merged = cut(
-        misra_gries(df, column, k)
-        .groupBy("item")
-        .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    lowest = share - max_error
+    most = int(1 / lowest) + 1
+    sketch = F.expr(f"approx_top_k(`{column}`, {most}, {max(most, int(5 / max_error))})")
+    found = df.agg(sketch.alias("top"), F.count(F.lit(1)).alias("n")).select(F.explode("top").alias("top"), "n")
+    return found.where(F.col("top.count") >= lowest * F.col("n")).select(
+        F.col("top.item").alias(column), F.col("top.count").alias("rows")
     )
-    n = merged.agg(F.sum("total")).first()[0] or 0
-    return merged.filter(
-        F.col("item").isNotNull() & (F.col("count") >= F.lit((share - max_error) * n))
-    ).select(F.col("item").alias(column), F.col("count").alias("rows"))

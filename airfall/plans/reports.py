@@ -114,9 +114,10 @@ def _published_job(
     run = out_dir or new_run_dir(spark, spec.name)
     store = KeyedStore(spark, store_dir or f"{run}/store")
     table, family, qualifier = PUBLISHED[spec.name]
-    store.upsert(to_cells(report, spec.key, F.col("_text"), table, family, qualifier))
+    # the text goes first: it fails on an existing folder, before the store has changed
     write_tuples(report.select(spec.key, F.col("_text").alias(spec.value_name)),
                  spec.key, spec.value_name, f"{run}/tuples")
+    store.upsert(to_cells(report, spec.key, F.col("_text"), table, family, qualifier), [(table, family)])
     return report.drop("_text")
 
 
@@ -152,7 +153,7 @@ def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_reports_long(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All eight reports from one scan as one long table; each report also written as its job does."""
+    """All eight reports from one scan as one long table; each also written and published as its job does."""
     checkpoint_root(spark)
     long = R.all_reports_long(typed_accidents(spark, tables_dir)).checkpoint()
     run = out_dir or new_run_dir(spark, "all_reports")
@@ -162,8 +163,9 @@ def all_reports_long(spark: SparkSession, tables_dir: str, out_dir: str | None =
             F.col("value_double" if spec.aggregate == "ratio" else "value_long").alias(spec.value_name),
         )
         if spec.name in PUBLISHED:
-            write_tuples(rows.withColumn(spec.value_name, value_text(spec)),
-                         spec.key, spec.value_name, f"{run}/{spec.name}")
+            text = rows.withColumn(spec.value_name, value_text(spec))
+            write_tuples(text, spec.key, spec.value_name, f"{run}/{spec.name}")
+            KeyedStore(spark, f"{run}/store").upsert(to_cells(text, spec.key, F.col(spec.value_name), *PUBLISHED[spec.name]), [PUBLISHED[spec.name][:2]])
         else:
             write_tsv(rows, spec.key, spec.value_name, f"{run}/{spec.name}")
     return long

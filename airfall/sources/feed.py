@@ -9,22 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airfall.sources.tables import FEED_COLUMNS, FEED_SCHEMA
+from airfall.sources.tables import FEED_COLUMNS, FEED_SCHEMA, table_path
 
 
 def feed_files_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, pattern: str | None = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Messages from Parquet files landing in ``folder`` (files matching ``pattern``)."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """Messages from Parquet files landing in ``folder`` (files whose name matches ``pattern``, if any)."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).select(*FEED_COLUMNS)
 
 
 def feed_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``accident_feed`` table of a table folder, read as a stream from its start."""
-    return feed_files_stream(spark, tables_dir, "accident_feed.parquet")
+    """The ``accident_feed`` table of a table folder, one file or a folder of files, as a stream from its start."""
+    # the star lets Spark take a single file as well as a folder
+    return feed_files_stream(spark, f"{table_path(tables_dir, 'accident_feed')}*", pattern=None)
 
 
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:

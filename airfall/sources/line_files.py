@@ -50,14 +50,14 @@ def number_lines(raw: DataFrame, root: str, staging: str | None = None) -> DataF
     """``(file_name, line_no, value)`` from :func:`raw_text_rows` output.
 
     ``file_name`` is the path relative to ``root``; ``line_no`` is 1-based.
-    The input is read twice: once to count lines per block (a table with one
-    row per block, written once), once to number the lines.  Row ids depend
-    only on the split and the row's place in it, so both reads agree.  The
+    The input is read once and staged with its row ids.  Both the lines per
+    block and the numbers come from that copy: how Spark splits files depends on
+    the cores it has at the time, so two reads of the files need not agree.  The
     block table is broadcast while its counted size is under
     ``MAX_BROADCAST_BLOCKS``, so the lines themselves are never shuffled.
-    The block table is written under ``staging`` when given.
+    Both tables are written under ``staging`` when given.
     """
-    ids = raw.withColumn("rid", F.monotonically_increasing_id())
+    ids = stage(raw.withColumn("rid", F.monotonically_increasing_id()), "raw-lines", staging)
     blocks = stage(
         ids.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid")),
         "line-blocks",

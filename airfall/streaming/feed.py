@@ -129,11 +129,7 @@ def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
     """The kept deliveries written by :func:`start_feed_dedup`."""
     cols = ["partition", "offset", "key", "value", "timestamp"]
     keyed = spark.read.parquet(f"{table_path}/keyed").select(*cols)
-    try:
-        unkeyed = spark.read.parquet(f"{table_path}/unkeyed").select(*cols)
-    except Exception:
-        return keyed
-    return keyed.unionByName(unkeyed)
+    return keyed.unionByName(spark.read.parquet(f"{table_path}/unkeyed").select(*cols))
 
 
 # Aggregates kept per bucket of current reports: name, group key and the
