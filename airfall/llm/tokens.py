@@ -15,10 +15,23 @@ from tokenizers import Tokenizer
 
 _DOUBLE_SPACE = re.compile(r"\s\s|[^\S \n]")
 _PIECES = re.compile(r"\s*\S+|\s+")
+#: Words of Latin letters alone, which no vocabulary splits before merging bytes.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: Remembered pieces per worker process; beyond it the cache starts anew (about 250 MB).
 CACHE_PIECES = 1_000_000
 
 
+class _ByteMarks(dict):
+    """Maps a character's code to the characters that stand for its UTF-8 bytes in the vocabulary."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = marks = "".join(piece for piece, _ in self._split(chr(code)))
+        return marks
+
+
 class CachedTokenizer(dict):
     """Maps a piece of text to its ids as little-endian unsigned 32-bit integers.
 
@@ -32,6 +45,10 @@ class CachedTokenizer(dict):
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         #: Whether texts are lower-cased and white space only separates words.
         self._drops_space = self._ids(" A\n") == self._ids("a")
+        self._marks = _ByteMarks(self._tokenizer)
+        self._space = "" if self._drops_space else self._marks[ord(" ")]
+        self._merge = self._tokenizer.model.tokenize
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
 
     def __reduce__(self):
         return CachedTokenizer, (self._path,)
@@ -48,6 +65,10 @@ class CachedTokenizer(dict):
         if self._drops_space and key.isascii() and key.lower() != key:
             self[key] = ids = self[key.lower()]
             return ids
+        if _LETTERS.fullmatch(key) and not (self._drops_space and key.lower() != key):
+            merged = self._merge(self._space + key.translate(self._marks))
+            self[key] = ids = b"".join([self._bytes[token.id] for token in merged])
+            return ids
         if key[:1] == "\0":
             text = key[1:]
         else:
