@@ -102,15 +102,15 @@ def start_feed_dedup(
     table = MergeTable(
         spark, f"{table_path}/keyed", ["key", "_value_key"], ["partition", "offset"], "min", buckets
     )
-    staging = f"{checkpoint_dir}/staging"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("partition", "offset", "key", "value", "timestamp")
         keyed = rows.filter(F.col("key").isNotNull()).withColumn(
             "_value_key", F.coalesce(F.col("value"), F.lit("\u0000null"))
         )
-        _, _, _, stage = table.merge(keyed, staging)
-        remove_own(spark, stage)
+        merge = table.merge(keyed)
+        if merge:
+            table.commit(merge)
         (
             rows.filter(F.col("key").isNull())
             .write.mode("overwrite")
@@ -128,8 +128,9 @@ def start_feed_dedup(
 def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
     """The kept deliveries written by :func:`start_feed_dedup`."""
     cols = ["partition", "offset", "key", "value", "timestamp"]
-    keyed = spark.read.parquet(f"{table_path}/keyed").select(*cols)
-    return keyed.unionByName(spark.read.parquet(f"{table_path}/unkeyed").select(*cols))
+    unkeyed = spark.read.parquet(f"{table_path}/unkeyed").select(*cols)
+    table = MergeTable(spark, f"{table_path}/keyed")
+    return table.read().select(*cols).unionByName(unkeyed) if table.versions() else unkeyed
 
 
 # Aggregates kept per bucket of current reports: name, group key and the
@@ -204,7 +205,10 @@ class FeedReports:
 
     State lives under ``state_dir``: ``reports`` (bucketed current reports
     with tombstones), ``partials`` (per-bucket aggregates) and, when a store is
-    given, published type counts in the keyed store.
+    given, ``touched_types``: the types whose counts a batch may have changed.
+    Reports and aggregates of a batch become current in one commit.  The
+    touched types are written before it and removed once published, so a stop
+    in between leaves them for the next batch.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, buckets: int | None = None,
@@ -215,8 +219,10 @@ class FeedReports:
         self.state_dir = state_dir.rstrip("/")
         self.buckets = state_buckets(spark, self.state_dir, buckets)
         self.store = store
+        self.partials = f"{self.state_dir}/partials"
         self.table = MergeTable(
-            spark, f"{self.state_dir}/reports-b{self.buckets}", ["report_id"], ["offset"], "max", self.buckets
+            spark, f"{self.state_dir}/reports-b{self.buckets}", ["report_id"], ["offset"], "max", self.buckets,
+            beside=[self.partials],
         )
 
     def _versions(self, batch: DataFrame) -> DataFrame:
@@ -238,45 +244,50 @@ class FeedReports:
         batch = batch.persist()
         try:
             versions = self._versions(batch)
-            merged, previous, touched, staging = self.table.merge(
-                versions, f"{self.state_dir}/staging"
-            )
-            if touched:
-                (
-                    _partials(merged, touched)
-                    .repartition("bucket")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("bucket")
-                    .parquet(f"{self.state_dir}/partials")
-                )
-                if self.store is not None:
-                    self._publish(versions, previous)
-            remove_own(self.spark, staging)
+            merge = self.table.merge(versions)
+            if merge is None:
+                return
+            self.table.write(_partials(merge.rows, merge.buckets), self.partials, merge.version)
+            if self.store is None:
+                self.table.commit(merge)
+                return
+            touched = f"{self.state_dir}/touched_types/batch={merge.version}"
+            self._touched_types(versions, merge.previous).write.parquet(touched)
+            self.table.commit(merge)
+            self._publish()
+            remove_own(self.spark, touched)
         finally:
             batch.unpersist()
 
-    def _publish(self, arrived: DataFrame, previous: DataFrame) -> None:
-        """Write the current count of every type the batch touched (0 when none remains).
+    @staticmethod
+    def _touched_types(arrived: DataFrame, previous: DataFrame) -> DataFrame:
+        """Types whose count the batch may have changed.
 
         ``arrived`` holds every message of the batch and ``previous`` the
         earlier versions of the batch's reports.  On a topic read in offset
         order each arriving version is current for a moment, so every type it
         counts under is touched, even when a later message of the same batch
-        replaces it.  Totals are written, not increments, so a replayed batch
-        publishes the same values again.
+        replaces it.
         """
-        spec = R.TYPE_ACCIDENT_COUNTS
+        counted = F.col("value_present") & R.TYPE_ACCIDENT_COUNTS.accepted()
+        return (
+            previous.filter(counted).select("aircraft_type")
+            .unionByName(arrived.filter(counted).select("aircraft_type"))
+            .distinct()
+        )
 
-        def counted(df: DataFrame) -> DataFrame:
-            return df.filter(F.col("value_present") & spec.accepted()).select("aircraft_type")
+    def _publish(self) -> None:
+        """Write the current count of every touched type (0 when none remains).
 
-        touched_types = counted(previous).unionByName(counted(arrived)).distinct()
+        Totals are written, not increments, so types left by a stopped batch
+        can be published again at any time.
+        """
+        touched = self.spark.read.parquet(f"{self.state_dir}/touched_types").select("aircraft_type").distinct()
         totals = self.type_counts().withColumnRenamed("accidents", "_n")
-        current = touched_types.join(totals, "aircraft_type", "left").select(
+        current = touched.join(totals, "aircraft_type", "left").select(
             "aircraft_type", F.coalesce("_n", F.lit(0)).alias("accidents")
         )
-        self.store.upsert(report_cells_of(spec, current))
+        self.store.upsert(report_cells_of(R.TYPE_ACCIDENT_COUNTS, current))
 
     def start(self, messages: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
         """Run :meth:`process` for every batch of ``messages``."""
@@ -297,7 +308,7 @@ class FeedReports:
 
     def _totals(self, agg: str) -> DataFrame:
         """Sums of one aggregate's partials over all buckets, groups with a counted report only."""
-        parts = self.spark.read.parquet(f"{self.state_dir}/partials")
+        parts = self.table.read(self.partials)
         return (
             parts.filter((F.col("agg") == agg) & F.col("grp").isNotNull())
             .groupBy("grp")

@@ -1,25 +1,42 @@
 """A keyed Parquet table that streaming batches merge into.
 
-Rows are spread over ``buckets`` hash buckets of the key, stored as Parquet
-partitions.  Merging a batch rewrites only the buckets the batch touches
-(dynamic partition overwrite), so the work per batch grows with the batch
-and the buckets it hits, not with the whole table.
+Rows are spread over ``buckets`` hash buckets of the key.  Merging a batch
+writes new versions of the buckets it touches beside the old ones, so the work
+per batch grows with the batch and the buckets it hits, not with the whole
+table.  A small commit table then names the version of every bucket.  It counts
+once it carries Spark's ``_SUCCESS`` marker: a merge that stops anywhere before
+that leaves the table as it was.
 
 The merge keeps, per key, the row with the largest (or smallest) order value.
 That rule is commutative and idempotent: batches may arrive in any order and
 a batch replayed after a restart leaves the same table.  Deletes are kept as
 rows (tombstones) so that a bucket whose reports were all deleted is still
-rewritten; readers filter them out.
+rewritten; readers filter them out.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airfall.session import remove_own
+
+
+@dataclass(frozen=True)
+class Merge:
+    """A batch's new bucket versions, written but not yet part of the table."""
+
+    version: str
+    buckets: list[int]
+    #: New rows of the touched buckets.
+    rows: DataFrame
+    #: Earlier rows of the batch's keys.
+    previous: DataFrame
+
 
 class MergeTable:
     """Bucketed keyed table with a "best row per key" merge."""
@@ -28,33 +45,48 @@ class MergeTable:
         self,
         spark: SparkSession,
         path: str,
-        key_cols: Sequence[str],
-        order_cols: Sequence[str],
+        key_cols: Sequence[str] = (),
+        order_cols: Sequence[str] = (),
         keep: str = "max",
         buckets: int = 64,
+        beside: Sequence[str] = (),
     ):
+        """``beside``: folders with further tables that the caller writes per bucket and version."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_cols = list(key_cols)
         self.order_cols = list(order_cols)
         self.keep = keep
         self.buckets = buckets
+        self.folders = [f"{self.path}/rows", *beside]
+        self._own: set[str] = set()
+        self._replaced: list[tuple[int, str]] = []
 
-    # -- file system helpers --
-    def _fs(self, path: str):
+    # -- commits --
+    def _commits(self) -> list[str]:
+        """Paths of the finished commits, oldest first."""
         sc = self.spark.sparkContext
-        p = sc._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+        root = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
+        fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = sorted(status.getPath().getName() for status in fs.listStatus(root))
+        done = sc._jvm.org.apache.hadoop.fs.Path
+        return [f"{self.path}/commits/{n}" for n in names if fs.exists(done(f"{self.path}/commits/{n}/_SUCCESS"))]
 
-    def exists(self) -> bool:
-        """True once a first batch has written the table folder."""
-        fs, p = self._fs(self.path)
-        return bool(fs.exists(p))
+    def versions(self) -> dict[int, str]:
+        """The current version of every bucket (as many entries as buckets at most)."""
+        commits = self._commits()
+        return dict(map(tuple, self.spark.read.parquet(commits[-1]).collect())) if commits else {}
 
     # -- reading --
-    def read(self) -> DataFrame:
-        """All rows, tombstones included, with their ``bucket`` column."""
-        return self.spark.read.parquet(self.path)
+    def read(self, folder: str | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Current rows, tombstones included, with their ``bucket``; ``folder`` names a table beside this one."""
+        folder = folder or self.folders[0]
+        versions = self.versions()
+        wanted = versions if buckets is None else versions.keys() & set(buckets)
+        paths = [f"{folder}/version={versions[b]}/bucket={b}" for b in sorted(wanted)]
+        return self.spark.read.option("basePath", folder).parquet(*paths).drop("version")
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
@@ -71,39 +103,53 @@ class MergeTable:
         )
 
     # -- merging --
-    def merge(
-        self, batch: DataFrame, staging_root: str
-    ) -> tuple[DataFrame, DataFrame, list[int], str]:
-        """Merge ``batch`` (same columns as the table, without ``bucket``).
-
-        The batch's best row per key is computed once and staged.  Returns the
-        merged rows of the touched buckets and the previous rows of the batch's
-        keys (both staged, so they stay readable after the table is rewritten),
-        the touched bucket numbers and the staging folder, which the caller
-        removes when done.
+    def write(self, rows: DataFrame, folder: str, version: str) -> DataFrame:
+        """Write ``rows`` as a version of their buckets and return them read back.
+
+        Spark sizes the files: a large bucket is written by several tasks.
         """
-        staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-        self.best_per_key(batch.withColumn("bucket", self.bucket_of())).write.parquet(f"{staging}/incoming")
-        incoming = self.spark.read.parquet(f"{staging}/incoming")
+        path = f"{folder}/version={version}"
+        rows.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def merge(self, batch: DataFrame) -> Merge | None:
+        """Write new versions of the buckets that ``batch`` touches; ``commit`` makes them current.
+
+        ``batch`` has the table's columns without ``bucket``.  An empty batch
+        gives None.
+        """
+        version = uuid.uuid4().hex
+        staged = f"{self.path}/incoming/{version}"
+        self.best_per_key(batch.withColumn("bucket", self.bucket_of())).write.parquet(staged)
+        incoming = self.spark.read.parquet(staged)
         touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
         if not touched:
-            return incoming.limit(0), incoming.limit(0), [], staging
-        rows = incoming
-        previous = incoming.limit(0)
-        if self.exists():
-            old = self.read().filter(F.col("bucket").isin(touched))
+            remove_own(self.spark, staged)
+            return None
+        rows, previous = incoming, incoming.limit(0)
+        known = self.versions().keys() & set(touched)
+        if known:
+            old = self.read(buckets=sorted(known))
             rows = old.unionByName(incoming)
-            old.join(incoming.select(*self.key_cols), self.key_cols, "left_semi").write.parquet(
-                f"{staging}/previous"
-            )
-            previous = self.spark.read.parquet(f"{staging}/previous")
-        self.best_per_key(rows).write.parquet(f"{staging}/merged")
-        merged = self.spark.read.parquet(f"{staging}/merged")
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
+            previous = old.join(incoming.select(*self.key_cols), self.key_cols, "left_semi")
+        merged = self.write(self.best_per_key(rows), self.folders[0], version)
+        self._own.add(version)
+        return Merge(version, touched, merged, previous)
+
+    def commit(self, merge: Merge) -> None:
+        """Make a merge current, in one step.
+
+        Bucket versions that this object wrote are removed one commit after
+        they were replaced, so tables read before the last commit stay readable.
+        """
+        before = self.versions()
+        after = before | dict.fromkeys(merge.buckets, merge.version)
+        number = len(self._commits())
+        self.spark.createDataFrame(list(after.items()), "bucket int, version string").coalesce(1).write.parquet(
+            f"{self.path}/commits/{number:012d}-{merge.version}"
         )
-        return merged, previous, touched, staging
+        for bucket, version in self._replaced:
+            for folder in self.folders:
+                remove_own(self.spark, f"{folder}/version={version}/bucket={bucket}")
+        self._replaced = [(b, before[b]) for b in merge.buckets if before.get(b) in self._own]
+        remove_own(self.spark, f"{self.path}/incoming/{merge.version}")
