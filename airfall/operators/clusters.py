@@ -59,6 +59,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         total = new_total
 
 
+def _with_key_id(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the id of their ``key``; rows without that key take no part in the join."""
+    found = rows.filter(F.col(key).isNotNull()).join(keys.select(F.col("key").alias(key), F.col("id").alias(name)), key)
+    return found.unionByName(rows.filter(F.col(key).isNull()).withColumn(name, F.lit(None).cast("long")))
+
+
 def same_accident_clusters(typed: DataFrame) -> DataFrame:
     """Rows of 13+ fields in clusters of two or more, with the cluster's first row and size.
 
@@ -84,9 +90,7 @@ def same_accident_clusters(typed: DataFrame) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id())
     )
     keys = stage(keys, "cluster-keys")
-    k1 = keys.select(F.col("key").alias("k1"), F.col("id").alias("id1"))
-    k2 = keys.select(F.col("key").alias("k2"), F.col("id").alias("id2"))
-    rows_ids = rows.join(k1, "k1", "left").join(k2, "k2", "left").select(
+    rows_ids = _with_key_id(_with_key_id(rows, keys, "k1", "id1"), keys, "k2", "id2").select(
         "file_name", "line_no", F.coalesce("id1", "id2").alias("node"), "id1", "id2"
     )
     edges = rows_ids.filter(F.col("id1").isNotNull() & F.col("id2").isNotNull()).select(

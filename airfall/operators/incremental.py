@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airfall.functions.text import ratio
@@ -22,8 +22,10 @@ from airfall.operators import reports as R
 from airfall.operators.ingest import parse_accidents
 
 PARTIAL_SCHEMA = "file_name string, report string, key string, a long, b long"
-# Largest number of new file names sent to every task instead of shuffled.
-MAX_BROADCAST_FILES = 1_000_000
+# Largest total length of new file names sent to every task instead of shuffled.
+MAX_BROADCAST_BYTES = 32 << 20
+# Refresh of files without an upload date; sorts behind all dates.
+UNLOGGED = "unlogged"
 
 
 class IncrementalReports:
@@ -63,11 +65,11 @@ class IncrementalReports:
         """Add the files of ``lines`` not seen before; returns how many were added."""
         known = self.partials().filter(F.col("report").isNull()).select("file_name")
         new_files = lines.select("file_name").distinct().join(known, "file_name", "left_anti").cache()
-        count = new_files.count()
+        count, size = new_files.agg(F.count(F.lit(1)), F.sum(F.octet_length("file_name"))).first()
         if count == 0:
             new_files.unpersist()
             return 0
-        side = F.broadcast(new_files) if count <= MAX_BROADCAST_FILES else new_files
+        side = F.broadcast(new_files) if size <= MAX_BROADCAST_BYTES else new_files
         typed = parse_accidents(lines.join(side, "file_name", "left_semi"))
         partial = per_file_partials(typed)
         markers = new_files.select(
@@ -93,6 +95,28 @@ class IncrementalReports:
             return rows.select(spec.key, ratio(F.col("a"), F.col("b")).alias(spec.value_name))
         return rows.select(spec.key, F.col("a").alias(spec.value_name))
 
+    def refreshes(self, uploads: DataFrame) -> DataFrame:
+        """``(refresh, report, key, value_long, value_double)``: all reports as each day's files came in.
+
+        ``uploads`` has one row per file: ``file_name`` and ``uploaded_at``.  A
+        refresh is a UTC date and takes the files of that day; files that are
+        not listed come last, as ``unlogged``.  A key has a row in each refresh
+        whose files hold a line counted for it, with the report's value over
+        all files up to then.
+        """
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86_400).cast("int"))
+        days = uploads.select("file_name", day.cast("string").alias("day"))
+        added = (
+            self.partials()
+            .filter(F.col("report").isNotNull())
+            .join(days, "file_name", "left")
+            .groupBy(F.coalesce("day", F.lit(UNLOGGED)).alias("refresh"), "report", "key")
+            .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+        )
+        so_far = Window.partitionBy("report", "key").orderBy("refresh").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = added.withColumns({c: F.sum(c).over(so_far) for c in ("a", "b")})
+        return sums.select("refresh", "report", "key", *R.long_values())
+
 
 def per_file_partials(typed: DataFrame) -> DataFrame:
     """``(file_name, report, key, a, b)``: counts or sums of every report per file and key.

@@ -318,14 +318,17 @@ def all_reports_long(typed: DataFrame, specs: tuple[ReportSpec, ...] = REPORTS)
     agg = exploded.groupBy(F.col("e.report").alias("report"), F.col("e.key").alias("key")).agg(
         F.sum("e.a").alias("a"), F.sum("e.b").alias("b")
     )
+    return agg.select("report", "key", *long_values(specs))
+
+
+def long_values(specs: tuple[ReportSpec, ...] = REPORTS) -> list[Column]:
+    """``value_long`` and ``value_double`` of a report from its summed :func:`report_entries`."""
     ratio_names = [s.name for s in specs if s.aggregate == "ratio"] or [""]
     is_ratio = F.col("report").isin(*ratio_names)
-    return agg.select(
-        "report",
-        "key",
+    return [
         F.when(~is_ratio, F.col("a")).alias("value_long"),
         F.when(is_ratio, ratio(F.col("a"), F.col("b"))).alias("value_double"),
-    )
+    ]
 
 
 def _present(spec: ReportSpec, value: Column) -> Column:
@@ -376,19 +379,20 @@ def fatalities_by_year_and_type(typed: DataFrame) -> DataFrame:
 def top_by_value(report: DataFrame, key: str, value: str, k: int) -> DataFrame:
     """Rows whose rank (1 + number of keys with a strictly larger value) is at most ``k``.
 
-    The k-th largest value is found with a distributed top-k (per-partition
-    top-k, then a merge of at most ``k`` rows per partition).  Every row at or
-    above it is kept, so ties at the boundary stay together, and the few kept
-    rows are ranked in one small window.
+    The distinct values are ranked, at most ``k`` of them, and joined back.  So
+    ties at the boundary stay together, and however many keys share a value,
+    they never meet in one task.
     """
-    top = report.select(value).orderBy(F.col(value).desc()).limit(k)
-    threshold = top.agg(F.min(value)).first()[0]
-    if threshold is None:
-        return report.select(key, value, F.lit(1).alias("rank")).limit(0)
-    kept = report.filter(F.col(value) >= F.lit(threshold))
-    return kept.select(
-        key, value, F.rank().over(Window.orderBy(F.col(value).desc())).cast("int").alias("rank")
+    sizes = report.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_keys"))
+    largest = Window.orderBy(F.col(value).desc())
+    larger = F.coalesce(F.sum("_keys").over(largest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = (
+        sizes.orderBy(F.col(value).desc())
+        .limit(k)
+        .select(value, (larger + 1).cast("int").alias("rank"))
+        .filter(F.col("rank") <= k)
     )
+    return report.join(F.broadcast(ranks), value).select(key, value, "rank")
 
 
 def header_flag(lines: DataFrame) -> DataFrame:

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from airfall.operators import reports as R
 from airfall.plans import compat as C
 from airfall.operators.cells import PUBLISHED, to_cells, value_text
-from airfall.operators.ingest import parse_accidents, parse_lines
+from airfall.operators.incremental import IncrementalReports
+from airfall.operators.ingest import drop_headers, parse_accidents, parse_lines
 from airfall.session import checkpoint_root, new_run_dir
 from airfall.sinks.text import write_tsv, write_tuples
 from airfall.sources.store import KeyedStore
-from airfall.sources.tables import read_accident_lines
+from airfall.sources.tables import read_accident_lines, table_path
 
 
 def typed_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,8 +155,33 @@ def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_reports_long(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All eight reports from one scan as one long table; each also written and published as its job does."""
+    return _all_reports(spark, typed_accidents(spark, tables_dir), out_dir)
+
+
+def reports_from_csv_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """:func:`all_reports_long` straight from raw CSV files, at any depth below ``folder``.
+
+    Lines end at LF, CR LF or CR, also inside quotes.  As everywhere in Spark,
+    files and folders whose names begin with ``_`` or ``.`` are not read.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return _all_reports(spark, parse_lines(drop_headers(lines), keep=()), out_dir)
+
+
+def refresh_reports_from_new_files(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """All eight reports as they stood after each day's uploads.
+
+    Counts of files that an earlier call with the same ``state_dir`` took are
+    kept there, so a call parses new files only, and none is counted twice.
+    """
+    reports = IncrementalReports(spark, state_dir or new_run_dir(spark, "refreshed-reports"))
+    reports.update(read_accident_lines(spark, tables_dir))
+    return reports.refreshes(spark.read.parquet(table_path(tables_dir, "file_uploads")))
+
+
+def _all_reports(spark: SparkSession, typed: DataFrame, out_dir: str | None) -> DataFrame:
     checkpoint_root(spark)
-    long = R.all_reports_long(typed_accidents(spark, tables_dir)).checkpoint()
+    long = R.all_reports_long(typed).checkpoint()
     run = out_dir or new_run_dir(spark, "all_reports")
     for spec in R.REPORTS:
         rows = long.filter(F.col("report") == spec.name).select(

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import json
-import os
 
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
 
 def local_path(uri: str) -> str:
-    """A plain file-system path for a path or ``file:`` URI; other schemes are refused."""
+    """A plain file-system path for a path or ``file:`` URI; other URIs stay as they are."""
     if uri.startswith("file:"):
         return "/" + uri[len("file:"):].lstrip("/")
-    if "://" in uri:
-        raise ValueError(f"not a local or mounted path: {uri}")
     return uri
 
 
@@ -22,29 +20,27 @@ class DirectoryCellClient:
 
     Files are named by the Spark partition, so a retried task overwrites its
     own file and puts stay idempotent.  Useful where no keyed-store service
-    is reachable; the folder must be a local or mounted path (or ``file:``
-    URI) that every executor can write.
+    is reachable.  The folder is a path or URI that every executor can write,
+    on HDFS or in an object store too.  A cell counts as stored once its line is
+    written; if the file cannot be finished, the task fails and is tried again.
     """
 
     def __init__(self, folder: str):
-        folder = local_path(folder)
+        storage, folder = FileSystem.from_uri(local_path(folder))
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"part-{part:05d}.jsonl")
-        self._rows: list[str] = []
-        self._tables: set[tuple[str, str]] = set()
+        storage.create_dir(folder)
+        self._out = storage.open_output_stream(f"{folder}/part-{part:05d}.jsonl", compression=None)
 
     def ensure_table(self, table: str, family: str) -> None:
-        self._tables.add((table, family))
+        """Nothing to do: every line names its table and family."""
 
     def put(self, table: str, row_key: str, family: str, qualifier: str, value: str) -> None:
-        self._rows.append(json.dumps([table, row_key, family, qualifier, value]))
+        self.put_many([(table, row_key, family, qualifier, value)])
 
     def put_many(self, rows) -> None:
-        """Buffer a batch of ``(table, row_key, family, qualifier, value)`` cells."""
-        self._rows.extend(json.dumps(list(r)) for r in rows)
+        """Write a batch of ``(table, row_key, family, qualifier, value)`` cells."""
+        self._out.write("".join(json.dumps(list(r)) + "\n" for r in rows).encode())
 
     def close(self) -> None:
-        with open(self._path, "w", encoding="utf-8") as out:
-            out.write("\n".join(self._rows))
+        self._out.close()

@@ -47,3 +47,25 @@ def test_uncommitted_update_is_ignored(spark, sf0001, scratch):
                           "file_name string, report string, key string, a long, b long") \
         .write.parquet(f"{scratch}/state/update=zzzz/part")
     assert as_dict(inc.report(R.YEARLY_ACCIDENT_COUNTS)) == before
+
+
+def test_refreshes_equal_recomputes_up_to_each_day(spark, sf001, scratch):
+    lines = read_accident_lines(spark, sf001)
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    # made-up upload times; the last file is not listed
+    times = {name: f"2024-01-0{1 + i % 3} 23:59:59" for i, name in enumerate(names[:-1])}
+    uploads = spark.createDataFrame(list(times.items()), "file_name string, uploaded_at string")
+    uploads = uploads.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp"))
+    inc = IncrementalReports(spark, f"{scratch}/state")
+    inc.update(lines.filter(F.col("file_name") < names[len(names) // 2]))
+    inc.update(lines)
+    got = inc.refreshes(uploads).collect()
+    assert len({(r["refresh"], r["report"], r["key"]) for r in got}) == len(got)
+    taken = []
+    for refresh in sorted({*(t[:10] for t in times.values()), "unlogged"}):
+        new = [n for n in names if times.get(n, "unlogged")[:10] == refresh]
+        taken += new
+        touched = {(r["report"], r["key"]) for r in R.all_reports_long(parse_accidents(lines.filter(F.col("file_name").isin(new)))).collect()}
+        full = R.all_reports_long(parse_accidents(lines.filter(F.col("file_name").isin(taken)))).collect()
+        expected = {(r["report"], r["key"], str(r["value_long"]), str(r["value_double"])) for r in full if (r["report"], r["key"]) in touched}
+        assert {(r["report"], r["key"], str(r["value_long"]), str(r["value_double"])) for r in got if r["refresh"] == refresh} == expected
