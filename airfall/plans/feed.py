@@ -74,14 +74,14 @@ def run_feed_reports(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return reports
 
 
-def feed_latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_latest_reports(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The current version of every report, corrections applied and deletes removed."""
-    return run_feed_reports(spark, tables_dir).latest_reports()
+    return run_feed_reports(spark, tables_dir, run_dir).latest_reports()
 
 
-def feed_type_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_type_counts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Accidents per aircraft type over the current reports, published to the store per batch."""
-    return run_feed_reports(spark, tables_dir, publish=True).type_counts()
+    return run_feed_reports(spark, tables_dir, run_dir, publish=True).type_counts()
 
 
 def feed_store_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,19 +90,19 @@ def feed_store_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.store.cells()
 
 
-def feed_yearly_ratio_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_yearly_ratio_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Fatality ratio per accident year over the current reports."""
-    return run_feed_reports(spark, tables_dir).yearly_ratio()
+    return run_feed_reports(spark, tables_dir, run_dir).yearly_ratio()
 
 
-def feed_operator_fatalities_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_operator_fatalities_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Fatalities per exact operator over the current reports."""
-    return run_feed_reports(spark, tables_dir).operator_fatalities()
+    return run_feed_reports(spark, tables_dir, run_dir).operator_fatalities()
 
 
-def feed_monthly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_monthly_counts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Accidents per accident year-month over the current reports."""
-    return run_feed_reports(spark, tables_dir).monthly_counts()
+    return run_feed_reports(spark, tables_dir, run_dir).monthly_counts()
 
 
 def _dated_reports(reports: DataFrame) -> DataFrame:
@@ -124,14 +124,14 @@ def late_reports(reports: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     )
 
 
-def feed_late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_late_reports(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Share of current reports arriving more than 30 days after the accident, per arrival month."""
-    return late_reports(run_feed_reports(spark, tables_dir).latest_reports())
+    return late_reports(run_feed_reports(spark, tables_dir, run_dir).latest_reports())
 
 
-def feed_arrival_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_arrival_delay_percentiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Estimated median and 95th percentile arrival delay in days, per arrival month."""
-    dated = _dated_reports(run_feed_reports(spark, tables_dir).latest_reports())
+    dated = _dated_reports(run_feed_reports(spark, tables_dir, run_dir).latest_reports())
     return approx_percentiles_by(dated, "arrival_month", "delay_days", {"p50_days": 0.5, "p95_days": 0.95})
 
 

@@ -52,3 +52,14 @@ def test_empty_reports_still_create_their_tables(spark, sf0001, scratch):
     read_accident_lines(spark, sf0001).limit(0).write.parquet(f"{scratch}/accident_lines.parquet")
     all_reports_long(spark, scratch, f"{scratch}/out")
     assert KeyedStore(spark, f"{scratch}/out/store").tables().distinct().count() == 2
+
+
+def test_feed_reports_resume_in_their_run_folder(spark, sf0001, scratch):
+    feed_rows = read_feed(spark, sf0001)
+    middle = feed_rows.approxQuantile("offset", [0.5], 0)[0]
+    table, run = f"{scratch}/accident_feed.parquet", f"{scratch}/run"
+    feed_rows.where(F.col("offset") < middle).write.parquet(table)
+    feed.feed_latest_reports(spark, scratch, run).collect()
+    feed_rows.where(F.col("offset") >= middle).write.mode("append").parquet(table)
+    resumed = sorted(map(str, feed.feed_latest_reports(spark, scratch, run).collect()))
+    assert resumed == sorted(map(str, feed.feed_latest_reports(spark, sf0001).collect()))
