@@ -23,6 +23,8 @@ from airfall.llm.tokens import shared_tokenizer
 
 #: A file is closed once it holds this many ids, so a reader needs bounded memory.
 FILE_TOKENS = 8_000_000
+#: Tasks that read files back, for each core of the session.
+_TASKS_PER_CORE = 32
 
 
 def _write(folder: str, shared: Broadcast, end_id: int):
@@ -110,7 +112,9 @@ def read_token_files(spark: SparkSession, manifest: str, summary=None, schema: s
     earlier = Window.orderBy("first_id", "part", "number").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     read = _read(manifest.rpartition("/")[0])
-    return placed.repartition("file").mapInArrow((lambda batches: summary(read(batches))) if summary else read, schema)
+    # a named number of tasks, as Spark would merge so few rows into one, however large their files
+    tasks = max(1, min(files.count(), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return placed.repartition(tasks).mapInArrow((lambda batches: summary(read(batches))) if summary else read, schema)
 
 
 def id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
