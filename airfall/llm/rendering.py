@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
-HIDDEN = frozenset("head script style template noscript iframe object audio video canvas svg math select datalist noembed noframes title".split())
+HIDDEN = frozenset("head script style template noscript iframe object audio video canvas select datalist noembed noframes title".split())
+#: Parts of drawings and formulas that are not drawn where they stand.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask marker annotation annotation-xml mphantom".split())
 #: Blocks with an empty line around them, and those on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCKS = SPACED | frozenset("address article aside body center dd details div dt fieldset figcaption footer form header hr html legend li main nav section summary tr".split())
@@ -30,7 +32,7 @@ _CLOSES = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 } | {part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_INVISIBLE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']\S*))?")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -41,6 +43,19 @@ class Element:
         self.name, self.hidden, self.children = name, hidden, []
 
 
+def hides(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element off the screen."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "style" not in lower:
+        return False
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(lower):
+        values.setdefault(name, value.strip("\"'"))
+    style = dict(part.split(":", 1) for part in re.sub(r"\s", "", html.unescape(values.get("style", ""))).split(";") if ":" in part)
+    setting = lambda name: style.get(name, "").removesuffix("!important")
+    return "hidden" in values or setting("display") == "none" or setting("visibility") in ("hidden", "collapse")
+
+
 def parse(page: str) -> Element:
     """The page as a tree of elements and strings."""
     root = Element("html")
@@ -69,7 +84,8 @@ def parse(page: str) -> Element:
                 if name not in _CLOSES:
                     break
                 continue
-        element = Element(name, name in HIDDEN or bool(tag[3]) and bool(_INVISIBLE.search(tag[3])))
+        undrawn = name in UNDRAWN and any(e.name in ("svg", "math") for e in open_elements)
+        element = Element(name, name in HIDDEN or undrawn or hides(tag[3]))
         open_elements[-1].children.append(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -132,7 +148,8 @@ def _render(root: Element, tables: int = 0) -> str:
             out.gap(2)
         else:
             is_list = node.name in ("ul", "ol")
-            gap = 0 if node.name not in BLOCKS else 2 if node.name in SPACED and not (is_list and lists) else 1
+            # each label of a drawing has a place of its own
+            gap = int(node.name == "text") if node.name not in BLOCKS else 2 if node.name in SPACED and not (is_list and lists) else 1
             if gap:
                 out.gap(gap)
                 todo.append((gap, "", 0))
