@@ -3,11 +3,13 @@
 An Aho-Corasick automaton lists all vocabulary matches of a word.  Dynamic
 programming carries, per position, the best score and its number of pieces.
 Ties follow the tokenizer: a later candidate must be strictly better, so the
-longest piece wins.  Words repeat, so a word's count is remembered.
+longest piece wins.  Words repeat, so the count of a word and the spaces before
+it is remembered.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 1_000_000
+#: A word with all spaces before it, as pieces can hold several; a line break begins a new part.
+_PARTS = re.compile(r" *[^ \n]+| +|\n[^ \n]*")
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -30,7 +34,7 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
 
 
 class PieceCounter(dict):
-    """Maps a word to its number of pieces; characters outside the vocabulary count one per UTF-8 byte."""
+    """Maps a word, with the spaces before it, to its number of pieces; characters outside the vocabulary count one per UTF-8 byte."""
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         self._vocabulary = vocabulary
@@ -46,7 +50,7 @@ class PieceCounter(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= _REMEMBERED:
             self.clear()
-        marked = word if word[:1] == "\n" else SPACE + word
+        marked = word.replace(" ", SPACE)
         matches: list[list[tuple[int, float]]] = [[] for _ in range(len(marked) + 1)]
         for last, match in self._automaton.iter(marked):  # longest first for each end
             matches[last + 1].append(match)
@@ -66,8 +70,8 @@ class PieceCounter(dict):
         return pieces[-1]
 
     def count(self, text: str | None) -> int:
-        """Pieces of the whole text; every word begins with one space mark, and a line break begins a new part."""
-        return sum(map(self.__getitem__, text.replace("\n", " \n").split(" "))) if text else 0
+        """Pieces of the whole text, which gets one more space in front."""
+        return sum(map(self.__getitem__, _PARTS.findall(" " + text))) if text else 0
 
 
 def _count(shared: Broadcast):
