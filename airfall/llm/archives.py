@@ -26,6 +26,8 @@ from airfall.llm.files import committed_file, open_storage
 
 #: Payload bytes in one range of ids, and the number of ranges at most.
 RANGE_BYTES, MOST_RANGES = 32_000_000, 4096
+#: Tasks that read archives back, for each core of the session.
+_TASKS_PER_CORE = 32
 _RECORD = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
@@ -186,4 +188,6 @@ def read_archives(spark: SparkSession, manifest: str) -> DataFrame:
     payload for either type.  Stored digests are checked against the data.
     """
     files = spark.read.parquet(manifest).select("file")
-    return files.repartition("file").mapInArrow(_read(manifest.rpartition("/")[0]), _RECORD)
+    # a named number of tasks, as Spark would merge so few rows into one, however large their files
+    tasks = max(1, min(files.count(), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return files.repartition(tasks).mapInArrow(_read(manifest.rpartition("/")[0]), _RECORD)
