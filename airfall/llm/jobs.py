@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airfall.llm.archives import read_archives, write_archives
 from airfall.llm.decontamination import benchmark_hits
 from airfall.llm.embedding_duplicates import near_duplicate_embeddings
+from airfall.llm.fill_in_middle import fill_in_middle, restore_texts
 from airfall.llm.language import fit_languages, held_out, identify_languages
 from airfall.llm.near_duplicates import near_duplicates
 from airfall.llm.packing import pack_documents
@@ -100,3 +101,12 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.98 or more."""
     found = near_duplicate_embeddings(_table(spark, tables_dir, "embeddings"))
     return found.withColumnRenamed("id", "vec_id")
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, as checksums of the new and the restored text."""
+    found = restore_texts(fill_in_middle(_table(spark, tables_dir, "documents"), seed=7, share=100, spm_share=50))
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
