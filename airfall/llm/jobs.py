@@ -19,6 +19,7 @@ from airfall.llm.embedding_duplicates import near_duplicate_embeddings
 from airfall.llm.fill_in_middle import fill_in_middle, restore_texts
 from airfall.llm.language import fit_languages, held_out, identify_languages
 from airfall.llm.near_duplicates import near_duplicates
+from airfall.llm.nearest_neighbours import nearest_neighbours
 from airfall.llm.packing import pack_documents
 from airfall.llm.passages import repeated_passages
 from airfall.llm.piece_counts import count_pieces
@@ -110,3 +111,10 @@ def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
