@@ -23,6 +23,7 @@ from airfall.llm.nearest_neighbours import nearest_neighbours
 from airfall.llm.packing import pack_documents
 from airfall.llm.passages import repeated_passages
 from airfall.llm.piece_counts import count_pieces
+from airfall.llm.ranked_search import rank_documents
 from airfall.llm.rendering import page_texts
 from airfall.llm.token_files import id_checksums, read_token_files, write_token_files
 from airfall.session import new_run_dir
@@ -118,3 +119,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     embeddings = _table(spark, tables_dir, "embeddings")
     found = nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark text best."""
+    found = rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
