@@ -69,8 +69,7 @@ def write_token_files(
     """Write every text's ids, each followed by ``end_id``, under the new ``folder``; return the manifest's path.
 
     Null and empty texts have the end id alone.  Ids of documents are unique
-    bigints, token ids lie below 65,536, other columns are ignored.  No
-    documents give an empty manifest.
+    bigints, other columns are ignored.  No documents give an empty manifest.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id")

@@ -6,6 +6,7 @@ are those of its pieces, each encoded once and remembered as bytes.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -42,7 +43,8 @@ class CachedTokenizer(dict):
     def __init__(self, path: str):
         self._path = path
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        #: Texts that may hold a special token's string are encoded whole, as it counts as that token.
+        self._special = os.path.commonprefix([token.content for token in self._tokenizer.get_added_tokens_decoder().values()] or ["\0"])
         #: Whether texts are lower-cased and white space only separates words.
         self._drops_space = self._ids(" A\n") == self._ids("a")
         self._marks = _ByteMarks(self._tokenizer)
@@ -59,7 +61,7 @@ class CachedTokenizer(dict):
     def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHE_PIECES:
             self.clear()
-        if key[-1:] in (".", ",") and key[-2:-1].isalpha():  # never merged with the letters before
+        if key[-1:] in (".", ",") and key[-2:-1].lower()[-1:].isalpha():  # never merged with the letters before
             self[key] = ids = self[key[:-1]] + self["\0" + key[-1]]
             return ids
         if self._drops_space and key.isascii() and key.lower() != key:
@@ -77,8 +79,8 @@ class CachedTokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of the whole text, without special tokens."""
-        if "\0" in text:
+        """The library's ids of the whole text; none are added at its ends."""
+        if "\0" in text or self._special in text:
             return self._ids(text)
         if self._drops_space:
             return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
