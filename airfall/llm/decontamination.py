@@ -1,8 +1,8 @@
 """Benchmark passages inside documents, found with one Aho-Corasick automaton.
 
-Benchmark texts are normalised to lower-case words and cut into windows of
-consecutive words.  All windows go into one automaton, which reads every
-document once.  Matches are mapped back to word numbers and to character
+Benchmark texts are normalised to lower-case words, which are numbered, and cut
+into windows of consecutive words.  All windows go into one automaton over word
+numbers, which reads every document once.  Matches are mapped back to character
 offsets of the original text.
 """
 
@@ -11,18 +11,20 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEPARATORS = bytes(c for c in range(128) if not (48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122))
 _NORMAL = bytes(32 if c in _SEPARATORS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
-#: Benchmark texts that one automaton holds; a larger benchmark takes one pass for each such part.
-PART_BYTES = 16_000_000
+#: Benchmark texts that one automaton holds, in about 50 times the memory; a larger benchmark takes one pass for each such part.
+PART_BYTES = 8_000_000
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -30,38 +32,42 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL).split()
 
 
-def window_automaton(items: list[tuple[str, str | None]], window: int) -> ahocorasick.Automaton:
-    """Automaton over " word word ... word " with (number of words, item ids) per window."""
-    owners: dict[bytes, set[str]] = defaultdict(set)
-    counts = {}
-    for item_id, text in items:
-        words = normal_words(text)
-        for i in range(max(len(words) - window, 0) + 1 if words else 0):
-            key = b" " + b" ".join(words[i : i + window]) + b" "
-            owners[key].add(item_id)
-            counts[key] = len(words[i : i + window])
-    automaton = ahocorasick.Automaton()
-    for key, ids in owners.items():
-        automaton.add_word(key.decode("utf-8", "surrogatepass"), (counts[key], frozenset(ids)))
-    if owners:
-        automaton.make_automaton()
-    return automaton
-
-
-def hit_words(words: list[bytes], automaton: ahocorasick.Automaton) -> tuple[np.ndarray, set[str]]:
-    """Numbers of the words inside any window, and the items whose windows occur."""
-    text = (b" " + b" ".join(words) + b" ").decode("utf-8", "surrogatepass")
-    found: set[str] = set()
-    edges = None
-    for end, (count, ids) in automaton.iter(text):
-        if edges is None:
-            spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") == 32)
-            edges = np.zeros(len(words) + 1, np.int64)
-        last = int(np.searchsorted(spaces, end))  # the window's final space follows this many words
-        edges[last - count] += 1
-        edges[last] -= 1
-        found |= ids
-    return (np.empty(0, np.int64) if edges is None else np.flatnonzero(np.cumsum(edges[:-1]))), found
+class WindowIndex:
+    """Benchmark windows as an automaton over word numbers, with (number of words, item ids) per window.
+
+    It is sent as its texts and built once in each worker process.
+    """
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self._items, self._window = items, window
+        self._numbers: dict[bytes, int] = {}
+        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        for item_id, text in items:
+            words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in normal_words(text)]
+            for i in range(max(len(words) - window, 0) + 1 if words else 0):
+                owners[tuple(words[i : i + window])] |= {item_id} - {None}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for key, ids in owners.items():
+            self._automaton.add_word(key, (len(key), frozenset(ids)))
+        if owners:
+            self._automaton.make_automaton()
+
+    def __reduce__(self):
+        return WindowIndex, (self._items, self._window)
+
+    def hit_words(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """Numbers of the words inside any window, and the items whose windows occur."""
+        found: set[str] = set()
+        if not words or not self._numbers:
+            return np.empty(0, np.int64), found
+        edges = None
+        for last, (count, ids) in self._automaton.iter(tuple(map(self._numbers.get, words, repeat(0)))):
+            if edges is None:
+                edges = np.zeros(len(words) + 1, np.int64)
+            edges[last + 1 - count] += 1
+            edges[last + 1] -= 1
+            found |= ids
+        return (np.empty(0, np.int64) if edges is None else np.flatnonzero(np.cumsum(edges[:-1]))), found
 
 
 def character_spans(text: str, words: np.ndarray) -> list[tuple[int, int]]:
@@ -73,14 +79,14 @@ def character_spans(text: str, words: np.ndarray) -> list[tuple[int, int]]:
     return [(places[run[0]][0], places[run[-1]][1]) for run in runs]
 
 
-def _scan(items: list[tuple[str, str | None]], window: int):
+def _scan(index: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = window_automaton(items, window)
+        windows = index.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = normal_words(text)
-                hits, found = hit_words(words, automaton) if words and len(automaton) else (np.empty(0, np.int64), set())
+                hits, found = windows.hit_words(words)
                 spans = [{"begin": a, "end": b} for a, b in character_spans(text, hits)] if len(hits) else []
                 rows.append((doc_id, len(words), hits.tolist(), sorted(found), spans))
             if rows:
@@ -101,17 +107,17 @@ def benchmark_hits(
     A word is hit when it lies inside any occurrence of ``window`` consecutive
     words of a benchmark text; a shorter text is one window.  ``spans`` are the
     hit runs as character offsets of the original text.  Null and empty texts
-    have no words; items without words or without an id match nothing.  Other
-    columns are ignored.
+    have no words, and items without words match nothing.  Words of an item
+    without an id are hit, but the item is not listed.  Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("text IS NOT NULL")
     parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
     schema = "id long, n_words long, hits array<long>, items array<string>, spans array<struct<begin: long, end: long>>"
     found = None
     for part in range(parts):
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()]
-        scanned = texts.mapInArrow(_scan(own, window), schema)
+        scanned = texts.mapInArrow(_scan(documents.sparkSession.sparkContext.broadcast(WindowIndex(own, window))), schema)
         found = scanned if found is None else found.union(scanned)
     if parts == 1:
         return found
