@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,84 +18,126 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
-HIDDEN = frozenset("head script style template noscript iframe object audio video canvas select datalist noembed noframes title".split())
+HIDDEN = frozenset("head script style template noscript iframe object audio video canvas datalist noembed noframes title".split())
 #: Parts of drawings and formulas that are not drawn where they stand.
 UNDRAWN = frozenset("defs desc metadata symbol clippath mask marker annotation annotation-xml mphantom".split())
 #: Blocks with an empty line around them, and those on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCKS = SPACED | frozenset("address article aside body center dd details div dt fieldset figcaption footer form header hr html legend li main nav section summary tr".split())
-#: Tables inside this many others are read as plain blocks.
-MOST_TABLES = 20
+#: Longer cells do not widen their column.
+WIDE_CELL = 80
+#: What browsers take of a cell's colspan and rowspan.
+_MOST_SPAN = 1000
 #: An opening tag closes these open elements, up to the nearest boundary.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 } | {part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']\S*))?")
+#: A tag whose end is missing reaches to the end of the page, so every character is read once.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)
+    (?P<attributes>(?:[\s/=]++|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+)(?P<closed>>|\Z)""",
+    re.S | re.X,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+""")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
+_TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
 
 
 class Element:
-    __slots__ = ("name", "hidden", "children")
+    """An element: ``hidden`` with all it holds, or just its own text not ``shown``."""
 
-    def __init__(self, name: str, hidden: bool = False):
-        self.name, self.hidden, self.children = name, hidden, []
+    __slots__ = ("name", "hidden", "shown", "attributes", "children", "text")
 
+    def __init__(self, name: str, hidden: bool = False, shown: bool = True, attributes: str = ""):
+        self.name, self.hidden, self.shown, self.attributes, self.children, self.text = name, hidden, shown, attributes, [], None
 
-def hides(attributes: str) -> bool:
-    """Whether a tag's attributes keep its element off the screen."""
+    def span(self, name: str) -> int:
+        """Columns or rows that a cell covers."""
+        value = attribute_values(self.attributes).get(name, "") if name in self.attributes.lower() else ""
+        return min(max(int(value), 1), _MOST_SPAN) if value.isdecimal() and len(value) < 10 else 1
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Lower-cased attributes of a tag by name; the first of a name counts."""
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes.lower()):
+        values.setdefault(name, html.unescape(value.strip("\"'")))
+    return values
+
+
+def visibility(attributes: str, shown: bool) -> tuple[bool, bool]:
+    """(hidden, shown) of an element by its attributes, inside one whose text is ``shown`` or not."""
     lower = attributes.lower()
     if "hidden" not in lower and "style" not in lower:
-        return False
-    values: dict[str, str] = {}
-    for name, value in _ATTRIBUTE.findall(lower):
-        values.setdefault(name, value.strip("\"'"))
-    style = dict(part.split(":", 1) for part in re.sub(r"\s", "", html.unescape(values.get("style", ""))).split(";") if ":" in part)
-    setting = lambda name: style.get(name, "").removesuffix("!important")
-    return "hidden" in values or setting("display") == "none" or setting("visibility") in ("hidden", "collapse")
+        return False, shown
+    values = attribute_values(attributes)
+    style = dict(part.split(":", 1) for part in re.sub(r"\s", "", values.get("style", "")).split(";") if ":" in part)
+    setting = style.get("visibility", "").removesuffix("!important")
+    hidden = "hidden" in values or style.get("display", "").removesuffix("!important") == "none"
+    return hidden, setting not in ("hidden", "collapse") and (shown or setting == "visible")
+
+
+class _OpenElements:
+    """The open elements from the page inwards, with the places of each name among them."""
+
+    def __init__(self, root: Element):
+        self.stack, self.places = [root], defaultdict(list)
 
+    def innermost(self, names: Iterable[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places[name]), default=0)
 
-def parse(page: str) -> Element:
-    """The page as a tree of elements and strings."""
-    root = Element("html")
-    open_elements, at = [root], 0
+    def push(self, element: Element) -> None:
+        self.places[element.name].append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.stack) > place > 0:
+            self.places[self.stack.pop().name].pop()
+
+
+def parse(page: str) -> tuple[Element, list[Element]]:
+    """The page as a tree of elements and strings, and its tables, outer ones first."""
+    root, tables, at = Element("html"), [], 0
+    opened = _OpenElements(root)
     while tag := _TAG.search(page, at):
+        if tag["closed"] == "":
+            break  # the page ends inside a tag
         if tag.start() > at:
-            open_elements[-1].children.append(page[at : tag.start()])
+            opened.stack[-1].children.append(page[at : tag.start()])
         at = tag.end()
-        name = (tag[2] or "").lower()
+        name = (tag["name"] or "").lower()
         if not name or name == "html":
             continue
-        if tag[1]:
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth].name == name:
-                    del open_elements[depth:]
-                    break
-                if open_elements[depth].name == "table" or open_elements[depth].name in ("td", "th") and name not in ("table", "tr", "tbody", "thead", "tfoot"):
-                    break  # a stray end tag inside a cell does not close what is around the table
+        if tag["end"]:
+            place = opened.innermost([name])
+            # a stray end tag inside a cell does not close what is around the table
+            if place >= opened.innermost(["table"] if name in _TABLE_PARTS else ["table", "td", "th"]):
+                opened.close(place)
             continue
-        closed, boundary = _CLOSES.get(name, ({"p"}, {"table", "td", "th", "li", "div"}) if name in BLOCKS else (frozenset(), frozenset()))
-        for depth in range(len(open_elements) - 1, 0, -1):
-            if open_elements[depth].name in boundary:
+        closed, boundary = _CLOSES.get(name, ({"p"}, {"table", "td", "th", "li", "div"}) if name in BLOCKS else ((), ()))
+        limit = opened.innermost(boundary)
+        while (place := opened.innermost(closed)) > limit:
+            opened.close(place)
+            if name not in _CLOSES:
                 break
-            if open_elements[depth].name in closed:
-                del open_elements[depth:]
-                if name not in _CLOSES:
-                    break
-                continue
-        undrawn = name in UNDRAWN and any(e.name in ("svg", "math") for e in open_elements)
-        element = Element(name, name in HIDDEN or undrawn or hides(tag[3]))
-        open_elements[-1].children.append(element)
+        parent = opened.stack[-1]
+        undrawn = name in UNDRAWN and (opened.places["svg"] or opened.places["math"])
+        hidden, shown = visibility(tag["attributes"], parent.shown)
+        element = Element(name, bool(name in HIDDEN or undrawn or hidden), shown, tag["attributes"])
+        parent.children.append(element)
+        if name == "table":
+            tables.append(element)
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}[\s/>]", re.I).search(page, at)
             element.children.append(page[at : end.start() if end else len(page)])
-            at = end.end() if end else len(page)
-        elif name not in VOID and not tag[3].rstrip().endswith("/"):
-            open_elements.append(element)
-    open_elements[-1].children.append(page[at:])
-    return root
+            at = end.start() if end else len(page)
+        elif name not in VOID and not tag["attributes"].rstrip().endswith("/"):
+            opened.push(element)
+    opened.stack[-1].children.append(page[at:])
+    return root, tables
 
 
 class _Writer:
@@ -126,8 +169,22 @@ class _Writer:
     def gap(self, n: int) -> None:
         self.pending, self.space = max(self.pending, n), False
 
-def _render(root: Element, tables: int = 0) -> str:
-    """Text of ``root``'s visible content; ``tables`` counts the tables around it."""
+def _chosen(select: Element) -> list[Element]:
+    """The options that a closed or open list shows."""
+    options, todo = [], [select]
+    while todo:
+        node = todo.pop()
+        if node.name == "option":
+            options.append(node)
+        else:
+            todo += [child for child in reversed(node.children) if isinstance(child, Element) and not child.hidden]
+    if "multiple" in attribute_values(select.attributes) or select.span("size") > 1:
+        return options
+    return [option for option in options if "selected" in attribute_values(option.attributes)][-1:] or options[:1]
+
+
+def _render(root: Element) -> str:
+    """Text of ``root``'s visible content; tables inside it have their text already."""
     out = _Writer()
     # a stack of its own, since pages can nest deeper than Python's calls
     todo: list[tuple] = [(root, "", 0)]
@@ -142,22 +199,24 @@ def _render(root: Element, tables: int = 0) -> str:
             continue
         elif node.name == "br":
             out.gap(min(out.pending + 1, 2))
-        elif node.name == "table" and tables < MOST_TABLES:
+        elif node.text is not None:
             out.gap(2)
-            out.lines(_table(node, tables + 1))
+            out.lines(node.text)
             out.gap(2)
         else:
             is_list = node.name in ("ul", "ol")
-            # each label of a drawing has a place of its own
-            gap = int(node.name == "text") if node.name not in BLOCKS else 2 if node.name in SPACED and not (is_list and lists) else 1
+            # each label of a drawing has a place of its own, and so has each option
+            gap = int(node.name in ("text", "option")) if node.name not in BLOCKS else 2 if node.name in SPACED and not (is_list and lists) else 1
             if gap:
                 out.gap(gap)
                 todo.append((gap, "", 0))
-            if node.name == "li" and marker:
+            if node.name == "li" and marker and node.shown:
                 out.lines(marker)
                 out.space = True
             children, number = [], 0
-            for child in node.children:
+            for child in _chosen(node) if node.name == "select" else node.children:
+                if isinstance(child, str) and not node.shown:
+                    continue
                 mark = "pre" if node.name == "pre" or marker == "pre" else ""
                 if isinstance(child, Element) and child.name == "li":
                     number += 1
@@ -167,30 +226,66 @@ def _render(root: Element, tables: int = 0) -> str:
     return "".join(out.parts)
 
 
-def _table(table: Element, tables: int) -> str:
-    """Rows as lines with cells padded to the width of their column; other content comes first."""
+def _table(table: Element) -> str:
+    """Rows as lines, with every cell where its column begins; other content comes first."""
     rows, other, todo = [], [], list(reversed(table.children))
+    covered: dict[int, int] = {}  # columns that cells of earlier rows reach into, and for how many rows
+    sizes: dict[tuple[int, int], int] = defaultdict(int)  # of the widest cell by first column and number of columns
     while todo:
         node = todo.pop()
         if isinstance(node, str):
-            other.append(_BLANK.sub(" ", html.unescape(node)).strip())
+            other.append(_BLANK.sub(" ", html.unescape(node)).strip() if table.shown else "")
         elif node.hidden:
             continue
         elif node.name in ("thead", "tbody", "tfoot"):
             todo += reversed(node.children)
         elif node.name == "tr":
-            cells = [html.unescape(c) if isinstance(c, str) else _render(c, tables) for c in node.children if not isinstance(c, str) or c.strip()]
-            rows.append([_BLANK.sub(" ", cell).strip() for cell in cells])
+            row, column, further = [], 0, {c: n - 1 for c, n in covered.items() if n > 1}
+            for cell in node.children:
+                if isinstance(cell, str) and not (cell.strip() and node.shown) or isinstance(cell, Element) and cell.hidden:
+                    continue
+                text = html.unescape(cell) if isinstance(cell, str) else _render(cell)
+                columns, down = (1, 1) if isinstance(cell, str) else (cell.span("colspan"), cell.span("rowspan"))
+                while column in covered:
+                    column += 1
+                row.append((column, _BLANK.sub(" ", text).strip()))
+                if len(row[-1][1]) <= WIDE_CELL:
+                    sizes[column, columns] = max(sizes[column, columns], len(row[-1][1]))
+                if down > 1:
+                    further |= dict.fromkeys(range(column, column + columns), down - 1)
+                column += columns
+            covered = further
+            rows.append(row)
         else:
-            other.append(_render(node, tables))
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join(line for line in [*other, *lines] if line)
+            other.append(node.text if node.text is not None else _render(node))
+    widths: dict[int, int] = defaultdict(int)
+    for (column, columns), size in sorted(sizes.items(), key=lambda item: (item[0][1], item[0][0])):
+        inside = [widths[c] for c in range(column, column + columns - 1) if c in widths]
+        last = column + columns - 1 if columns == 1 or column + columns - 1 in widths else column
+        widths[last] = max(widths[last], size - sum(inside) - 2 * len(inside) if last != column else size)
+    begins, begin = {}, 0
+    for column in sorted({column for row in rows for column, _ in row} | set(widths)):
+        begins[column] = begin
+        begin += widths[column] + 2 if widths[column] else 0
+    lines = []
+    for row in rows:
+        parts, length = [], 0
+        for column, text in row:
+            gap = max(begins[column] - length, 2 if length else 0)
+            parts += [" " * gap, text]
+            length += gap + len(text)
+        lines.append("".join(parts).rstrip())
+    return "\n".join(line for line in [*other, *lines] if line.strip())
 
 
 def render_page(page: str | None) -> str:
     """All visible text of a page; null and blank pages give an empty text."""
-    return _render(parse(page)) if page and page.strip() else ""
+    if not page or not page.strip():
+        return ""
+    root, tables = parse(page)
+    for table in reversed(tables):  # inner ones first
+        table.text = "" if table.hidden else _table(table)
+    return _render(root)
 
 
 def _render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
