@@ -12,6 +12,7 @@ connected.  A pair that shares keys in several tables counts only in the first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,17 @@ BLOCK_VECTORS = 1024
 _BUCKET = ["label_key", "dimension", "table", "code", "low", "high"]
 
 
+def hash_size(largest: int, threshold: float, missed: float) -> tuple[int, int]:
+    """(bits of a key, tables) for labels of up to ``largest`` vectors.
+
+    Keys grow with the label, so that buckets do not.  The number of tables keeps
+    the chance that a pair at the threshold shares no key.
+    """
+    bits = min(max(8, (largest // BLOCK_VECTORS).bit_length()), 30)
+    same_key = (1 - math.acos(min(threshold, 1)) / math.pi) ** bits
+    return bits, 1 if same_key == 1 else math.ceil(math.log(missed) / math.log(1 - same_key))
+
+
 def _hash(tables: int, bits: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +108,7 @@ def _links(threshold: float):
 
 def near_duplicate_embeddings(
     embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label", *,
-    threshold: float = 0.98, tables: int = 16, bits: int = 8, seed: int = 7,
+    threshold: float = 0.98, missed: float = 1e-6, seed: int = 7,
 ) -> DataFrame:
     """(id, n_links, component_id, kept) for every vector.
 
@@ -106,14 +118,16 @@ def near_duplicate_embeddings(
     ``kept`` marks that vector.  Vectors that are null, empty, zero or hold a
     null or non-finite component, vectors of unequal length, and rows without a
     label are linked with nothing.  Ids are unique bigints; other columns are
-    ignored.  With the default tables a pair at a cosine of 0.98 is missed with
-    probability 0.000001, and never reported below the threshold.
+    ignored.  A pair at the threshold is missed with probability ``missed`` at
+    most, and none is reported below it.
     """
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
         F.xxhash64(F.col(label_column).cast("string")).alias("label_key"), F.col(label_column).isNotNull().alias("labelled"),
     )
     usable = rows.where("labelled AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
+    largest = usable.groupBy("label_key").count().agg(F.max("count")).first()[0] or 0
+    bits, tables = hash_size(largest, threshold, missed)
     same = ["label_key", "vector"]
     classes = usable.groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("dimension", F.size("vector"))
     hashed = stage(
