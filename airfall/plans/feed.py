@@ -20,6 +20,7 @@ from airfall.sources.feed import feed_table_stream
 from airfall.sources.store import KeyedStore, current_cells
 from airfall.sources.tables import CELL_KEY, read_store_export
 from airfall.streaming import feed as S
+from airfall.streaming.history import ReportHistory
 
 LATE_DAYS = 30
 
@@ -79,6 +80,15 @@ def feed_latest_reports(spark: SparkSession, tables_dir: str, run_dir: str | Non
     return run_feed_reports(spark, tables_dir, run_dir).latest_reports()
 
 
+def feed_report_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every version of each report with the span in which it held, and how its fatalities were revised."""
+    checkpoint_root(spark)
+    run = run_dir or new_run_dir(spark, "feed-history")
+    history = ReportHistory(spark, f"{run}/state")
+    _await(history.start(feed_table_stream(spark, tables_dir), f"{run}/checkpoints"))
+    return history.versions()
+
+
 def feed_type_counts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Accidents per aircraft type over the current reports, published to the store per batch."""
     return run_feed_reports(spark, tables_dir, run_dir, publish=True).type_counts()

@@ -112,3 +112,21 @@ SELECT o.table_name, o.row_key, o.family, o.qualifier, o.value FROM old o
 WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.table_name = o.table_name AND n.row_key = o.row_key
                   AND n.family = o.family AND n.qualifier = o.qualifier)
 """
+
+_REPORT_VERSIONS = """
+SELECT *, lead("offset") OVER w AS to_offset, lead(starts) OVER w AS corrected
+FROM (
+  SELECT *, value IS NOT NULL AS starts
+  FROM (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY "offset") AS earlier FROM accident_feed WHERE key IS NOT NULL)
+  WHERE value IS NULL OR value IS DISTINCT FROM earlier
+)
+WINDOW w AS (PARTITION BY key ORDER BY "offset")
+"""
+
+FEED_REPORT_HISTORY_SQL = f"""
+SELECT key, row_number() OVER w AS version, "partition", "offset" AS from_offset, "timestamp" AS from_time, to_offset,
+       CASE WHEN corrected THEN 'correction' WHEN NOT corrected THEN 'delete' END AS ended_by,
+       aboard, fatalities, fatalities - lag(fatalities) OVER w AS fatalities_change
+FROM ({typed_sql(f"SELECT * FROM ({_REPORT_VERSIONS}) WHERE starts", _MESSAGE_KEEP + ", to_offset, corrected")})
+WINDOW w AS (PARTITION BY key ORDER BY "offset")
+"""

@@ -7,9 +7,9 @@ same key corrects the report, and a NULL value deletes it.
 * :func:`start_feed_ingest` appends every typed message to a table and
   quarantines incomplete payloads, through Spark's exactly-once file sink.
 * :func:`start_feed_dedup` keeps each delivered report version once.
-* :class:`FeedReports` maintains the current reports and the running report
-  aggregates over them, and publishes changed type counts to the keyed store
-  after each batch.
+* :class:`FeedReports` maintains the current reports and the report aggregates
+  over them, and publishes changed type counts to the keyed store after each
+  batch.
 * :func:`start_windowed_arrivals` counts arrivals per hour of message time
   behind a lateness watermark.
 
@@ -21,18 +21,20 @@ columns ``topic, partition, offset, key, value, timestamp`` (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from airfall.functions.csv_fields import quote_count, split_toggle
-from airfall.functions.text import ratio
 from airfall.operators import reports as R
 from airfall.operators.cells import report_cells_of
 from airfall.operators.ingest import parse_lines
-from airfall.session import remove_own
 from airfall.sources.store import KeyedStore
-from airfall.streaming.keyed_table import MergeTable
+from airfall.sources.tables import FEED_SCHEMA
+from airfall.streaming.batch_table import BatchTable
 
 MESSAGE_COLUMNS = ("partition", "offset", "key", "timestamp")
 
@@ -89,175 +91,95 @@ def start_feed_ingest(
     ]
 
 
+def newest_per_report(rows: DataFrame) -> DataFrame:
+    """Of each report the row with the largest offset."""
+    others = [c for c in rows.columns if c != "report_id"]
+    return rows.groupBy("report_id").agg(F.max_by(F.struct(*others), "offset").alias("newest")).select("report_id", "newest.*")
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Of each key and value the row with the smallest position; all rows without a key."""
+    position = F.struct("partition", "offset")
+    others = [c for c in rows.columns if c not in ("key", "value")]
+    # messages without a key are told apart by their position
+    apart = F.when(F.col("key").isNull(), position)
+    first = rows.groupBy("key", "value", apart.alias("apart")).agg(F.min_by(F.struct(*others), position).alias("first"))
+    return first.select("key", "value", "first.*")
+
+
+def dedup_table(spark: SparkSession, table_path: str, compact_every: int = 50) -> BatchTable:
+    """The deliveries that :func:`start_feed_dedup` keeps; ``rows`` reads them."""
+    schema = StructType([f for f in StructType.fromDDL(FEED_SCHEMA) if f.name != "topic"])
+    return BatchTable(spark, table_path, schema, _first_deliveries, compact_every)
+
+
+def _start(messages: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (
+        messages.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def start_feed_dedup(
-    spark: SparkSession, messages: DataFrame, table_path: str, checkpoint_dir: str,
-    buckets: int = 64, trigger: dict | None = None,
+    spark: SparkSession, messages: DataFrame, table_path: str, checkpoint_dir: str, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep each (key, value) delivery once: the one with the smallest (partition, offset).
 
-    Keyed messages merge into a bucketed table on ``(key, value)`` keeping the
-    smallest position, so the result does not depend on batch boundaries.
+    The result does not depend on batch boundaries or on the order of arrival.
     Messages without a key are all kept.
     """
-    table = MergeTable(
-        spark, f"{table_path}/keyed", ["key", "_value_key"], ["partition", "offset"], "min", buckets
-    )
+    table = dedup_table(spark, table_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("partition", "offset", "key", "value", "timestamp")
-        keyed = rows.filter(F.col("key").isNotNull()).withColumn(
-            "_value_key", F.coalesce(F.col("value"), F.lit("\u0000null"))
-        )
-        merge = table.merge(keyed)
-        if merge:
-            table.commit(merge)
-        (
-            rows.filter(F.col("key").isNull())
-            .write.mode("overwrite")
-            .parquet(f"{table_path}/unkeyed/batch={batch_id}")
-        )
+        table.append(_first_deliveries(batch.drop("topic")), batch_id)
+        table.compact(batch_id)
 
-    return (
-        messages.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{checkpoint_dir}/progress")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(messages, each_batch, f"{checkpoint_dir}/progress", trigger)
 
 
 def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
     """The kept deliveries written by :func:`start_feed_dedup`."""
-    cols = ["partition", "offset", "key", "value", "timestamp"]
-    unkeyed = spark.read.parquet(f"{table_path}/unkeyed").select(*cols)
-    table = MergeTable(spark, f"{table_path}/keyed")
-    return table.read().select(*cols).unionByName(unkeyed) if table.versions() else unkeyed
-
-
-# Aggregates kept per bucket of current reports: name, group key and the
-# report whose counting rule applies.
-_PARTIALS = (
-    ("type_counts", R.TYPE_ACCIDENT_COUNTS),
-    ("yearly_ratio", R.YEARLY_FATALITY_RATIO),
-    ("operator_fatalities", R.OPERATOR_FATALITIES),
-    ("monthly_counts", R.MONTHLY_ACCIDENT_COUNTS),
-)
+    return dedup_table(spark, table_path).rows().select("partition", "offset", "key", "value", "timestamp")
 
 
-def _partials(reports: DataFrame, touched: list[int]) -> DataFrame:
-    """Per (bucket, aggregate, group): counted reports and measure sums of current reports.
+def report_versions(batch: DataFrame) -> DataFrame:
+    """One row per message: report id, whether it has a value, and the parsed payload.
 
-    One sentinel row per touched bucket (NULL group) makes sure every touched
-    bucket is rewritten, even when none of its reports remains counted.
+    Messages without a key are reports of their own.
     """
-    current = reports.filter(F.col("value_present"))
-    entries = F.array(
-        *(
-            F.when(
-                spec.accepted(),
-                F.struct(
-                    F.lit(name).alias("agg"),
-                    F.col(spec.key).alias("grp"),
-                    F.coalesce(F.col("fatalities"), F.lit(0)).alias("fat"),
-                    F.coalesce(F.col("aboard"), F.lit(0)).alias("abo"),
-                ),
-            )
-            for name, spec in _PARTIALS
-        )
-    )
-    partial = (
-        current.select("bucket", F.explode(entries).alias("e"))
-        .filter(F.col("e").isNotNull())
-        .groupBy("bucket", F.col("e.agg").alias("agg"), F.col("e.grp").alias("grp"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("e.fat").alias("fat"),
-            F.sum("e.abo").alias("abo"),
-        )
-    )
-    spark = reports.sparkSession
-    sentinels = spark.createDataFrame(
-        [(b, "_bucket", None, 0, 0, 0) for b in touched],
-        "bucket int, agg string, grp string, n long, fat long, abo long",
+    report_id = F.coalesce(F.concat(F.lit("k:"), "key"), F.concat_ws(":", F.lit("p"), "partition", "offset"))
+    usable = batch.filter(F.col("key").isNotNull() | F.col("value").isNotNull())
+    typed = parse_lines(
+        usable.withColumn("report_id", report_id).withColumn("value_present", F.col("value").isNotNull())
+        .withColumn("value", F.coalesce(F.col("value"), F.lit(""))),
+        keep=("report_id", "value_present", *MESSAGE_COLUMNS),
     )
-    return partial.unionByName(sentinels)
-
-
-def state_buckets(spark: SparkSession, state_dir: str, wanted: int | None) -> int:
-    """Bucket count of the state under ``state_dir``, fixed by the first run that wrote it."""
-    sc = spark.sparkContext
-    root = sc._jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-    existing = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("reports-b") and name[len("reports-b"):].isdigit():
-                existing.append(int(name[len("reports-b"):]))
-    if existing:
-        if wanted is not None and wanted != existing[0]:
-            raise ValueError(f"state under {state_dir} uses {existing[0]} buckets, not {wanted}")
-        return existing[0]
-    return wanted or max(2 * sc.defaultParallelism, 8)
+    return typed.drop("time_raw", "location", "flight_no", "route", "registration", "cn_in")
 
 
 class FeedReports:
-    """Current feed reports and running aggregates, maintained batch by batch.
-
-    State lives under ``state_dir``: ``reports`` (bucketed current reports
-    with tombstones), ``partials`` (per-bucket aggregates) and, when a store is
-    given, ``touched_types``: the types whose counts a batch may have changed.
-    Reports and aggregates of a batch become current in one commit.  The
-    touched types are written before it and removed once published, so a stop
-    in between leaves them for the next batch.
+    """Current feed reports, maintained batch by batch, and the reports over them.
+
+    Each batch adds its newest version of every report; deletes stay as rows
+    without a value.  With a store, the counts of all aircraft types that a batch
+    may have changed are published after it.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int | None = None,
-                 store: KeyedStore | None = None):
-        """``buckets`` defaults to twice the session's parallelism for new state; existing
-        state keeps the count it was written with (another count is refused)."""
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.buckets = state_buckets(spark, self.state_dir, buckets)
+    def __init__(self, spark: SparkSession, state_dir: str, store: KeyedStore | None = None, compact_every: int = 50):
         self.store = store
-        self.partials = f"{self.state_dir}/partials"
-        self.table = MergeTable(
-            spark, f"{self.state_dir}/reports-b{self.buckets}", ["report_id"], ["offset"], "max", self.buckets,
-            beside=[self.partials],
-        )
-
-    def _versions(self, batch: DataFrame) -> DataFrame:
-        """One row per message: report id, value flag and the parsed payload."""
-        report_id = F.coalesce(
-            F.concat(F.lit("k:"), F.col("key")),
-            F.concat(F.lit("p:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")),
-        )
-        usable = batch.filter(F.col("key").isNotNull() | F.col("value").isNotNull())
-        typed = parse_lines(
-            usable.withColumn("report_id", report_id).withColumn("value_present", F.col("value").isNotNull())
-            .withColumn("value", F.coalesce(F.col("value"), F.lit(""))),
-            keep=("report_id", "value_present", *MESSAGE_COLUMNS),
-        )
-        return typed.drop("time_raw", "location", "flight_no", "route", "registration", "cn_in")
+        schema = report_versions(spark.createDataFrame([], FEED_SCHEMA)).schema
+        self.table = BatchTable(spark, f"{state_dir.rstrip('/')}/reports", schema, newest_per_report, compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of messages; replaying a batch leaves the same state."""
-        batch = batch.persist()
-        try:
-            versions = self._versions(batch)
-            merge = self.table.merge(versions)
-            if merge is None:
-                return
-            self.table.write(_partials(merge.rows, merge.buckets), self.partials, merge.version)
-            if self.store is None:
-                self.table.commit(merge)
-                return
-            touched = f"{self.state_dir}/touched_types/batch={merge.version}"
-            self._touched_types(versions, merge.previous).write.parquet(touched)
-            self.table.commit(merge)
-            self._publish()
-            remove_own(self.spark, touched)
-        finally:
-            batch.unpersist()
+        """Take in one batch of messages; replaying a batch leaves the same state."""
+        versions = report_versions(batch)
+        self.table.append(newest_per_report(versions), batch_id)
+        if self.store is not None:
+            previous = self.table.rows(before=batch_id).join(versions.select("report_id"), "report_id", "left_semi")
+            self._publish(self._touched_types(versions, previous))
+        self.table.compact(batch_id)
 
     @staticmethod
     def _touched_types(arrived: DataFrame, previous: DataFrame) -> DataFrame:
@@ -276,13 +198,11 @@ class FeedReports:
             .distinct()
         )
 
-    def _publish(self) -> None:
+    def _publish(self, touched: DataFrame) -> None:
         """Write the current count of every touched type (0 when none remains).
 
-        Totals are written, not increments, so types left by a stopped batch
-        can be published again at any time.
+        Totals are written, not increments, so a replayed batch publishes the same.
         """
-        touched = self.spark.read.parquet(f"{self.state_dir}/touched_types").select("aircraft_type").distinct()
         totals = self.type_counts().withColumnRenamed("accidents", "_n")
         current = touched.join(totals, "aircraft_type", "left").select(
             "aircraft_type", F.coalesce("_n", F.lit(0)).alias("accidents")
@@ -291,54 +211,34 @@ class FeedReports:
 
     def start(self, messages: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
         """Run :meth:`process` for every batch of ``messages``."""
-        return (
-            messages.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        return _start(messages, self.process, checkpoint_dir, trigger)
 
     # -- readers --
     def latest_reports(self) -> DataFrame:
         """Current reports: the largest offset per key (or per unkeyed message), deletes removed."""
-        return self.table.read().filter(F.col("value_present")).select(
+        return self.table.rows().filter(F.col("value_present")).select(
             "key", "partition", "offset", "timestamp", "raw_line", "n_fields", "date_raw",
             "operator", "aircraft_type", "aboard", "fatalities", "year", "year_month",
         )
 
-    def _totals(self, agg: str) -> DataFrame:
-        """Sums of one aggregate's partials over all buckets, groups with a counted report only."""
-        parts = self.table.read(self.partials)
-        return (
-            parts.filter((F.col("agg") == agg) & F.col("grp").isNotNull())
-            .groupBy("grp")
-            .agg(F.sum("n").alias("n"), F.sum("fat").alias("fat"), F.sum("abo").alias("abo"))
-            .filter(F.col("n") > 0)
-        )
+    def _report(self, spec: R.ReportSpec) -> DataFrame:
+        return spec.compute(self.table.rows().filter(F.col("value_present")))
 
     def type_counts(self) -> DataFrame:
         """``(aircraft_type, accidents)`` over the current reports."""
-        return self._totals("type_counts").select(
-            F.col("grp").alias("aircraft_type"), F.col("n").alias("accidents")
-        )
+        return self._report(R.TYPE_ACCIDENT_COUNTS)
 
     def yearly_ratio(self) -> DataFrame:
         """``(year, ratio)``: summed fatalities over summed people aboard of the current reports."""
-        return self._totals("yearly_ratio").select(
-            F.col("grp").alias("year"), ratio(F.col("fat"), F.col("abo")).alias("ratio")
-        )
+        return self._report(R.YEARLY_FATALITY_RATIO)
 
     def operator_fatalities(self) -> DataFrame:
         """``(operator, fatalities)`` over the current reports."""
-        return self._totals("operator_fatalities").select(
-            F.col("grp").alias("operator"), F.col("fat").alias("fatalities")
-        )
+        return self._report(R.OPERATOR_FATALITIES)
 
     def monthly_counts(self) -> DataFrame:
         """``(year_month, accidents)`` over the current reports."""
-        return self._totals("monthly_counts").select(
-            F.col("grp").alias("year_month"), F.col("n").alias("accidents")
-        )
+        return self._report(R.MONTHLY_ACCIDENT_COUNTS)
 
 
 def start_windowed_arrivals(

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from airfall.sources.store import KeyedStore
+from airfall.streaming.batch_table import BatchTable
 from airfall.streaming.feed import FeedReports
-from airfall.streaming.keyed_table import MergeTable
 
 SCHEMA = "topic string, partition int, offset long, key string, value string, timestamp timestamp"
 
@@ -40,11 +40,11 @@ def stop(*args, **kwargs):
 
 
 @pytest.mark.parametrize("owner,step", [
-    (MergeTable, "write"), (FeedReports, "_touched_types"), (MergeTable, "commit"), (FeedReports, "_publish"), (KeyedStore, "upsert"),
+    (BatchTable, "append"), (FeedReports, "_touched_types"), (FeedReports, "_publish"), (KeyedStore, "upsert"), (BatchTable, "compact"), (BatchTable, "_write"),
 ])
 def test_replay_after_a_stop(spark, tmp_path, monkeypatch, owner, step):
     def open_reports():
-        return FeedReports(spark, f"{tmp_path}/state", buckets=2, store=KeyedStore(spark, f"{tmp_path}/store"))
+        return FeedReports(spark, f"{tmp_path}/state", compact_every=1, store=KeyedStore(spark, f"{tmp_path}/store"))
 
     open_reports().process(messages(spark, FIRST), 0)
     with monkeypatch.context() as patch:

@@ -50,7 +50,7 @@ def run_waves(spark, root, first, second, start):
 def feed_state(spark, waves):
     root, first, second = waves
     store = KeyedStore(spark, f"{root}/store")
-    p = S.FeedReports(spark, f"{root}/state", buckets=8, store=store)
+    p = S.FeedReports(spark, f"{root}/state", store=store, compact_every=2)
     run_waves(spark, root, first, second, lambda s: p.start(s, f"{root}/ckpt"))
     return p
 
@@ -136,7 +136,7 @@ def test_dedup_keeps_first_delivery(spark, sf001, waves, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("dedup"))
     os.makedirs(f"{root}/landing")
     run_waves(spark, root, first, second,
-              lambda s: S.start_feed_dedup(spark, s, f"{root}/table", f"{root}/ckpt", buckets=8))
+              lambda s: S.start_feed_dedup(spark, s, f"{root}/table", f"{root}/ckpt"))
     feed = read_feed(spark, sf001)
     keyed = (feed.filter("key is not null")
              .withColumn("vk", F.coalesce("value", F.lit("\u0000null")))
@@ -161,11 +161,3 @@ def test_windowed_arrivals_emit_closed_hours(spark, sf001, tmp_path_factory):
         if r.w.end <= watermark
     }
     assert got == expected and len(got) > 0
-
-
-def test_state_keeps_its_bucket_count(spark, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("buckets"))
-    os.makedirs(f"{root}/state/reports-b12")
-    assert S.FeedReports(spark, f"{root}/state").buckets == 12
-    with pytest.raises(ValueError):
-        S.FeedReports(spark, f"{root}/state", buckets=8)
