@@ -63,6 +63,12 @@ def is_real_date(parts: Column) -> Column:
     return _real_date(parts, "+", "+")
 
 
+def real_date(parts: Column) -> Column:
+    """The date of parts that passed :func:`is_real_date`, else NULL."""
+    year, month, day = (F.get(parts, i).try_cast("int") for i in (2, 0, 1))
+    return F.when(is_real_date(parts), F.make_date(year, month, day))
+
+
 def is_real_mmddyyyy(date_raw: Column) -> Column:
     """True for an existing Gregorian date written exactly as ``MM/dd/yyyy``."""
     return (F.length(date_raw) == 10) & _real_date(F.split(date_raw, "/"), "{2}", "{2}")

@@ -97,6 +97,18 @@ def fold_name(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else fold_text(v))
 
 
+@F.pandas_udf(T.StringType())
+def _composed_name(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip())
+
+
+def clean_name(name: Column) -> Column:
+    """A name in Unicode NFC without white space at its ends; only names beyond ASCII go through Python."""
+    wide = name.rlike("[^\\x00-\\x7F]")
+    plain = F.regexp_replace(name, r"\A[\x09-\x0D\x1C-\x20]+|[\x09-\x0D\x1C-\x20]+\z", "")
+    return F.when(wide, _composed_name(F.when(wide, name))).otherwise(plain)
+
+
 # Characters whose full case folding differs from their lower case, plus the
 # capital sigma, whose lower case depends on its position in a word.  Rows
 # free of them are lower-cased by the JVM with the same result as folding.

@@ -9,20 +9,21 @@ a small share of rows while the result equals full case folding everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airfall.functions.text import TERM_PATTERN, casefold_terms_udf, needs_full_folding
+from airfall.session import stage
 
 
-def summary_terms(typed: DataFrame) -> DataFrame:
-    """``(terms)`` per row with a non-null summary: its folded terms in order."""
+def summary_terms(typed: DataFrame, *keep: str) -> DataFrame:
+    """``(terms)`` per row with a non-null summary: its folded terms in order, after the ``keep`` columns."""
     summary = F.col("summary")
     special = needs_full_folding(summary)
-    rows = typed.filter(summary.isNotNull()).select("summary", special.alias("special"))
+    rows = typed.filter(summary.isNotNull()).select(*keep, "summary", special.alias("special"))
     folded_in_python = casefold_terms_udf(F.when(F.col("special"), summary))
     jvm_terms = F.regexp_extract_all(F.lower(summary), F.lit(TERM_PATTERN), 0)
-    return rows.select(F.when(F.col("special"), folded_in_python).otherwise(jvm_terms).alias("terms"))
+    return rows.select(*keep, F.when(F.col("special"), folded_in_python).otherwise(jvm_terms).alias("terms"))
 
 
 def term_frequencies(typed: DataFrame) -> DataFrame:
@@ -42,3 +43,39 @@ def term_frequencies(typed: DataFrame) -> DataFrame:
         .groupBy(F.col("e.term").alias("term"))
         .agg(F.sum("e.rec").cast("long").alias("records"), F.sum("e.occ").cast("long").alias("occurrences"))
     )
+
+
+def _fraction_digits(part: str, whole: str) -> F.Column:
+    """``part / whole`` as digits that order and tie exactly, for numbers up to 2**40."""
+    digits, rest = [f"{part} DIV {whole}"], f"({part} % {whole})"
+    for _ in range(4):
+        digits.append(f"({rest} * 1048576L) DIV {whole}")
+        rest = f"(({rest} * 1048576L) % {whole})"
+    return F.expr(f"array({', '.join(digits)})")
+
+
+def distinctive_terms(typed: DataFrame, least: int = 10, top: int = 10) -> DataFrame:
+    """``(aircraft_type, term, records, lift, rank)``: terms that a type's summaries use more than others do.
+
+    Lift is the share of the type's rows with the term over the share of all
+    rows.  Terms in ``least`` or more rows of a type compete, and equal lifts
+    share a rank, compared as exact fractions.  Rows without 13 fields or a type
+    do not count.  Counts are combined before every shuffle, so a type on most
+    rows is no hot spot.
+    """
+    rows = typed.filter("n_fields >= 13 AND aircraft_type <> ''").withColumn("summary", F.coalesce("summary", F.lit("")))
+    # the null term counts a type's rows
+    each = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("terms")))
+    counts = summary_terms(rows, "aircraft_type").select("aircraft_type", each.alias("term")).groupBy("aircraft_type", "term")
+    counts = stage(counts.agg(F.count(F.lit(1)).alias("records")), "type-terms")
+    types = counts.filter("term IS NULL").select("aircraft_type", F.col("records").alias("type_records"))
+    everywhere = counts.filter("term IS NOT NULL").groupBy("term").agg(F.sum("records").alias("term_records"))
+    total = types.agg(F.sum("type_records")).first()[0] or 0
+    competing = counts.filter((F.col("records") >= least) & F.col("term").isNotNull()).join(everywhere, "term").join(types, "aircraft_type")
+    # within a type, lifts compare like the type's share of the term's rows
+    order = Window.partitionBy("aircraft_type").orderBy(F.desc("share"))
+    lift = (F.col("records") / F.col("type_records")) / (F.col("term_records") / F.lit(total))
+    return (
+        competing.withColumn("share", _fraction_digits("records", "term_records")).withColumn("rank", F.rank().over(order))
+        .filter(F.col("rank") <= top).select("aircraft_type", "term", "records", lift.alias("lift"), "rank")
+    )

@@ -10,9 +10,10 @@ from airfall.operators import reports as R
 from airfall.operators.clusters import same_accident_clusters as _clusters
 from airfall.operators.records import reassemble_records
 from airfall.operators.sketches import approx_distinct_by, approx_percentiles_by, heavy_hitters
-from airfall.operators.terms import term_frequencies
+from airfall.operators.curation import read_curated, write_curated
+from airfall.operators.terms import distinctive_terms, term_frequencies
 from airfall.plans.reports import typed_accidents
-from airfall.session import checkpoint_root
+from airfall.session import checkpoint_root, new_run_dir
 from airfall.sources.tables import read_accident_lines
 
 
@@ -64,6 +65,22 @@ def summary_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_frequencies(typed_accidents(spark, tables_dir))
 
 
+def type_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that mark each aircraft type's accident summaries, to see what its crashes have in common."""
+    checkpoint_root(spark)
+    return distinctive_terms(typed_accidents(spark, tables_dir))
+
+
+def curated_accidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean accident table for analysts; all other records go to a quarantine table beside it.
+
+    A later run with the same ``out_dir`` replaces both for readers at once.
+    """
+    folder = out_dir or new_run_dir(spark, "curated-accidents")
+    write_curated(read_accident_lines(spark, tables_dir), folder)
+    return read_curated(spark, folder)[0]
+
+
 def approx_distinct_operators_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct operators per year (rows of 13+ fields with a year)."""
     rows = typed_accidents(spark, tables_dir).filter(

@@ -49,6 +49,15 @@ def stage(df, job: str, root: str | None = None):
     return spark.read.parquet(path)
 
 
+def finished_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders under ``root`` that have a number as name and were written completely, by number."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(sc._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path(root))] if fs.exists(path(root)) else []
+    return {int(n): f"{root}/{n}" for n in names if n.isdecimal() and fs.exists(path(f"{root}/{n}/_SUCCESS"))}
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (any Hadoop file system)."""
     sc = spark.sparkContext

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airfall.session import remove_own
+from airfall.session import finished_folders, remove_own
 
 
 class BatchTable:
@@ -28,13 +28,7 @@ class BatchTable:
         self._own: list[tuple[int, str]] = []
 
     def _finished(self, kind: str) -> dict[int, str]:
-        """Completely written folders of a kind, by batch number."""
-        sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path
-        root = path(f"{self.path}/{kind}")
-        fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
-        return {int(n): f"{self.path}/{kind}/{n}" for n in names if fs.exists(path(f"{self.path}/{kind}/{n}/_SUCCESS"))}
+        return finished_folders(self.spark, f"{self.path}/{kind}")
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         path = f"{self.path}/{kind}/{batch_id}"
