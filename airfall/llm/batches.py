@@ -1,11 +1,12 @@
-"""Whole groups of rows from the Arrow batches of a sorted partition."""
+"""Arrow batches: whole groups of a sorted partition, and rows kept by what their text shows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
@@ -37,3 +38,20 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
             waiting.append(batch)
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def keep_texts(
+    documents: DataFrame, text_column: str, judge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], wanted: Callable[[pa.RecordBatch], pa.Array],
+) -> DataFrame:
+    """``documents`` whose texts are ``wanted``, decided where they are read, without a shuffle.
+
+    ``judge`` maps batches of (id, text) to findings, one for each text in order.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch[text_column]], ["id", "text"])
+                yield batch.filter(pa.concat_arrays([wanted(found) for found in judge(iter([texts]))]))
+
+    return documents.mapInArrow(run, documents.schema)

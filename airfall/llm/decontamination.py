@@ -11,15 +11,19 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airfall.llm.batches import keep_texts
+
 _SEPARATORS = bytes(c for c in range(128) if not (48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122))
 _NORMAL = bytes(32 if c in _SEPARATORS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -98,6 +102,23 @@ def _scan(index: Broadcast):
 _ARROW = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
 
 
+def _indexes(benchmark: DataFrame, item_column: str, item_text_column: str, window: int) -> list[Broadcast]:
+    """The benchmark's windows in parts of bounded size."""
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("text IS NOT NULL")
+    parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
+    own = ([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()] for part in range(parts))
+    return [benchmark.sparkSession.sparkContext.broadcast(WindowIndex(texts, window)) for texts in own]
+
+
+def keep_uncontaminated(
+    documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", *, window: int = 10,
+) -> DataFrame:
+    """``documents``, with all columns, that hold no ``window`` of a benchmark text; see ``benchmark_hits``."""
+    for index in _indexes(benchmark, item_column, item_text_column, window):
+        documents = keep_texts(documents, text_column, _scan(index), lambda found: pc.equal(pc.list_value_length(found["hits"]), 0))
+    return documents
+
+
 def benchmark_hits(
     documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text_column: str = "text", *, window: int = 10,
@@ -111,15 +132,10 @@ def benchmark_hits(
     without an id are hit, but the item is not listed.  Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("text IS NOT NULL")
-    parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
     schema = "id long, n_words long, hits array<long>, items array<string>, spans array<struct<begin: long, end: long>>"
-    found = None
-    for part in range(parts):
-        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()]
-        scanned = texts.mapInArrow(_scan(documents.sparkSession.sparkContext.broadcast(WindowIndex(own, window))), schema)
-        found = scanned if found is None else found.union(scanned)
-    if parts == 1:
+    scanned = [texts.mapInArrow(_scan(index), schema) for index in _indexes(benchmark, item_column, item_text_column, window)]
+    found = reduce(DataFrame.union, scanned)
+    if len(scanned) == 1:
         return found
     return found.groupBy("id").agg(
         F.first("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),

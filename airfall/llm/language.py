@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airfall.llm.batches import keep_texts
 from airfall.llm.shingles import utf8_slices
 
 UNKNOWN = "und"
@@ -182,6 +184,11 @@ def identify_languages(
     return texts.mapInArrow(_predict(*model, penalty), schema)
 
 
+def keep_identified(documents: DataFrame, model: tuple[list[str], np.ndarray], text_column: str = "text", *, penalty: float = PENALTY) -> DataFrame:
+    """``documents``, with all columns, whose text is in a language of the model."""
+    return keep_texts(documents, text_column, _predict(*model, penalty), lambda found: pc.not_equal(found["language"], UNKNOWN))
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """Whether a document belongs to the fifth that models are tested on."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
