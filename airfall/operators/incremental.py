@@ -24,6 +24,8 @@ from airfall.operators.ingest import parse_accidents
 PARTIAL_SCHEMA = "file_name string, report string, key string, a long, b long"
 # Largest total length of new file names sent to every task instead of shuffled.
 MAX_BROADCAST_BYTES = 32 << 20
+# New files named in the filter itself, so that storage skips the row groups of all others.
+MAX_NAMED_FILES = 1000
 # Refresh of files without an upload date; sorts behind all dates.
 UNLOGGED = "unlogged"
 
@@ -69,9 +71,7 @@ class IncrementalReports:
         if count == 0:
             new_files.unpersist()
             return 0
-        side = F.broadcast(new_files) if size <= MAX_BROADCAST_BYTES else new_files
-        typed = parse_accidents(lines.join(side, "file_name", "left_semi"))
-        partial = per_file_partials(typed)
+        partial = per_file_partials(parse_accidents(lines_of(lines, new_files, count, size)))
         markers = new_files.select(
             "file_name",
             F.lit(None).cast("string").alias("report"),
@@ -118,6 +118,13 @@ class IncrementalReports:
         return sums.select("refresh", "report", "key", *R.long_values())
 
 
+def lines_of(lines: DataFrame, files: DataFrame, count: int, size: int) -> DataFrame:
+    """The rows of ``lines`` in ``files``, which holds ``count`` names of ``size`` bytes together."""
+    if count <= MAX_NAMED_FILES:
+        return lines.filter(F.col("file_name").isin([r["file_name"] for r in files.collect()]))
+    return lines.join(F.broadcast(files) if size <= MAX_BROADCAST_BYTES else files, "file_name", "left_semi")
+
+
 def per_file_partials(typed: DataFrame) -> DataFrame:
     """``(file_name, report, key, a, b)``: counts or sums of every report per file and key.
 

@@ -22,6 +22,7 @@ from airfall.operators.incremental import IncrementalReports
 from airfall.operators.ingest import drop_headers, parse_accidents, parse_lines
 from airfall.session import checkpoint_root, new_run_dir
 from airfall.sinks.text import write_tsv, write_tuples
+from airfall.sources.line_files import read_all_lines
 from airfall.sources.store import KeyedStore
 from airfall.sources.tables import read_accident_lines, table_path
 
@@ -161,11 +162,10 @@ def all_reports_long(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def reports_from_csv_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """:func:`all_reports_long` straight from raw CSV files, at any depth below ``folder``.
 
-    Lines end at LF, CR LF or CR, also inside quotes.  As everywhere in Spark,
-    files and folders whose names begin with ``_`` or ``.`` are not read.
+    Lines end at LF, CR LF or CR, also inside quotes.  Files and folders whose
+    names begin with ``_`` or ``.`` are read too.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return _all_reports(spark, parse_lines(drop_headers(lines), keep=()), out_dir)
+    return _all_reports(spark, parse_lines(drop_headers(read_all_lines(spark, folder)), keep=()), out_dir)
 
 
 def refresh_reports_from_new_files(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

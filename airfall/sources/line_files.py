@@ -10,12 +10,18 @@ prefix sum of line counts gives the offset of each block in its file.
 
 from __future__ import annotations
 
+import io
 import re
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airfall.session import stage
+from airfall.sinks.cell_files import local_path
 
 
 def _normalized_path(path) -> F.Column:
@@ -80,3 +86,59 @@ def number_lines(raw: DataFrame, root: str, staging: str | None = None) -> DataF
 def read_line_files(spark: SparkSession, root: str) -> DataFrame:
     """All text files under ``root`` as numbered lines."""
     return number_lines(raw_text_rows(text_reader(spark).text(root)), root)
+
+
+def passed_over_files(spark: SparkSession, root: str) -> list[str]:
+    """Files below ``root`` that Spark's readers leave out because they, or a folder above them, begin with ``_`` or ``.``.
+
+    Empty files and what Spark itself writes beside its output (``_SUCCESS``,
+    ``_temporary``) are not listed.  Storage lists whole levels at a time, so only
+    the files found cost a call each.
+    """
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(sc._jsc.hadoopConfiguration())
+    found, level = set(), root.rstrip("/")
+    while len(fs.globStatus(path(f"{level}/*")) or ()):
+        for entry in fs.globStatus(path(f"{level}/[_.]*")):
+            name = entry.getPath().getName()
+            if name in ("_SUCCESS", "_temporary") or (name.startswith("_") and "=" in name):
+                continue
+            if entry.isDirectory() and name.startswith(("_metadata", "_common_metadata")):
+                continue  # Spark looks into these
+            files = fs.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                if file.getLen():
+                    found.add(file.getPath().toString())
+        level += "/*"
+    return sorted(found)
+
+
+def _file_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch.column(0).to_pylist():
+            storage, path = FileSystem.from_uri(local_path(uri))
+            with storage.open_input_stream(path) as source:
+                # latin-1 keeps every byte; all three line ends become \n
+                lines = io.TextIOWrapper(source, encoding="latin-1")
+                for i, some in enumerate(batched(lines, 10_000)):
+                    values = [line.removesuffix("\n").encode("latin-1") for line in some]
+                    if i == 0:
+                        values[0] = values[0].removeprefix(b"\xef\xbb\xbf")
+                    yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], ["value"])
+
+
+def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``(value)``: every line of every file at any depth below ``root``; lines end at LF, CR LF or CR.
+
+    Spark reads all files but those of :func:`passed_over_files`.  These are read
+    by tasks of their own, one file at a time, through Arrow's file systems.
+    """
+    hidden = passed_over_files(spark, root)
+    # a schema of its own: without one, a folder that holds only such files is an error
+    lines = spark.read.schema("value string").option("recursiveFileLookup", "true").text(root)
+    if not hidden:
+        return lines
+    files = spark.createDataFrame([(f,) for f in hidden], "file string").repartition(min(len(hidden), 10_000))
+    return lines.union(files.mapInArrow(_file_lines, "value binary").select(F.col("value").cast("string")))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 from pyspark.sql import functions as F
 
 from airfall.operators import reports as R
-from airfall.operators.incremental import IncrementalReports
+from airfall.operators.incremental import IncrementalReports, lines_of
 from airfall.operators.ingest import parse_accidents
 from airfall.sources.tables import read_accident_lines
 
@@ -69,3 +71,16 @@ def test_refreshes_equal_recomputes_up_to_each_day(spark, sf001, scratch):
         full = R.all_reports_long(parse_accidents(lines.filter(F.col("file_name").isin(taken)))).collect()
         expected = {(r["report"], r["key"], str(r["value_long"]), str(r["value_double"])) for r in full if (r["report"], r["key"]) in touched}
         assert {(r["report"], r["key"], str(r["value_long"]), str(r["value_double"])) for r in got if r["refresh"] == refresh} == expected
+
+
+def test_only_new_files_are_read(spark, sf001):
+    lines = read_accident_lines(spark, sf001)
+    files = lines.select("file_name").distinct().limit(1)
+    name = files.first()[0]
+    new = lines_of(lines, spark.createDataFrame([(name,)], "file_name string"), 1, 100)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        new.explain("formatted")
+    assert f"EqualTo(file_name,{name})" in plan.getvalue() or f"In(file_name, [{name}])" in plan.getvalue()
+    many = lines_of(lines, spark.createDataFrame([(name,)], "file_name string"), 10**6, 100)
+    assert new.count() == many.count() == lines.filter(F.col("file_name") == name).count()
