@@ -92,3 +92,12 @@ def read_curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     versions = finished_folders(spark, folder)
     rows = spark.read.schema(_WRITTEN).parquet(versions[max(versions)])
     return rows.where("part = 'accidents'").select(*CURATED_COLUMNS), rows.where("part = 'quarantine'").select("file_name", "line_no", "raw_line", "reason")
+
+
+def accident_cells(accidents: DataFrame) -> DataFrame:
+    """Clean accidents as store cells with row keys that begin with the date; nulls have no cell."""
+    row_key = F.concat_ws("|", F.date_format("accident_date", "yyyy-MM-dd"), "file_name", F.col("line_no").cast("string"))
+    named = [F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value")) for c in CURATED_COLUMNS if c not in ("file_name", "line_no")]
+    return accidents.select(row_key.alias("row_key"), F.explode(F.array(*named)).alias("cell")).where("cell.value IS NOT NULL").select(
+        F.lit("Accidents").alias("table_name"), "row_key", F.lit("Accident").alias("family"), "cell.qualifier", "cell.value"
+    )

@@ -9,6 +9,7 @@ a small share of rows while the result equals full case folding everywhere.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +80,35 @@ def distinctive_terms(typed: DataFrame, least: int = 10, top: int = 10) -> DataF
         competing.withColumn("share", _fraction_digits("records", "term_records")).withColumn("rank", F.rank().over(order))
         .filter(F.col("rank") <= top).select("aircraft_type", "term", "records", lift.alias("lift"), "rank")
     )
+
+
+def term_combinations(typed: DataFrame, least_percent: int = 2, most_percent: int = 30) -> DataFrame:
+    """``(terms, size, records, lift)``: sets of two or more terms that at least ``least_percent`` of summaries hold together.
+
+    Terms in more than ``most_percent`` of the summaries are left out.  Lift is the
+    set's share of all summaries over the share expected if its terms were
+    independent.  Both limits are compared as whole numbers.  The terms that
+    remain are few however many summaries there are: a summary of 30 words allows
+    1,500 of them at 2 percent.
+    """
+    summaries = stage(summary_terms(typed).select(F.array_distinct("terms").alias("terms")), "summary-terms")
+    total = summaries.count()
+    counts = summaries.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where((F.col("n") * 100 >= total * least_percent) & (F.col("n") * 100 <= total * most_percent))
+    records = {row["term"]: row["n"] for row in common.collect()}
+    schema = "terms string, size int, records long, lift double"
+    if len(records) < 2:
+        return typed.sparkSession.createDataFrame([], schema)
+    terms = F.array(*(F.lit(t) for t in records))
+    baskets = stage(summaries.select(F.array_intersect("terms", terms).alias("items")).where("size(items) > 1"), "term-baskets")
+    least, held = -(-total * least_percent // 100), baskets.count()
+    if held < least:
+        return typed.sparkSession.createDataFrame([], schema)
+    # half a record below the limit, so that rounding cannot move it
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / held).fit(baskets).freqItemsets.where("size(items) > 1")
+    shares = F.map_from_arrays(terms, F.array(*(F.lit(n / total) for n in records.values())))
+    sets = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("records"))
+    expected = F.aggregate("items", F.lit(1.0), lambda product, term: product * F.element_at(shares, term))
+    return sets.select(
+        F.array_join("items", " ").alias("terms"), F.size("items").alias("size"), "records", (F.col("records") / F.lit(total) / expected).alias("lift")
+    )

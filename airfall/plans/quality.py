@@ -10,10 +10,12 @@ from airfall.operators import reports as R
 from airfall.operators.clusters import same_accident_clusters as _clusters
 from airfall.operators.records import reassemble_records
 from airfall.operators.sketches import approx_distinct_by, approx_percentiles_by, heavy_hitters
-from airfall.operators.curation import read_curated, write_curated
-from airfall.operators.terms import distinctive_terms, term_frequencies
+from airfall.operators.curation import accident_cells, read_curated, write_curated
+from airfall.operators.periods import worst_periods
+from airfall.operators.terms import distinctive_terms, term_combinations, term_frequencies
 from airfall.plans.reports import typed_accidents
 from airfall.session import checkpoint_root, new_run_dir
+from airfall.sinks.load_files import read_load_files, write_load_files
 from airfall.sources.tables import read_accident_lines
 
 
@@ -71,6 +73,12 @@ def type_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinctive_terms(typed_accidents(spark, tables_dir))
 
 
+def factor_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that keep occurring together in accident summaries, to see which factors combine in crashes."""
+    checkpoint_root(spark)
+    return term_combinations(typed_accidents(spark, tables_dir))
+
+
 def curated_accidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean accident table for analysts; all other records go to a quarantine table beside it.
 
@@ -81,6 +89,21 @@ def curated_accidents(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_curated(spark, folder)[0]
 
 
+def operator_worst_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each operator the 365 days with the most accidents, to see when its safety was worst."""
+    return worst_periods(curated_accidents(spark, tables_dir))
+
+
+def accident_store_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All clean accidents as load files for the keyed store, sorted by date to look up accidents and spans of dates.
+
+    A later run with the same ``out_dir`` replaces the files for readers.
+    """
+    folder = out_dir or new_run_dir(spark, "accident-load-files")
+    write_load_files(accident_cells(curated_accidents(spark, tables_dir)), folder)
+    return read_load_files(spark, folder)
+
+
 def approx_distinct_operators_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct operators per year (rows of 13+ fields with a year)."""
     rows = typed_accidents(spark, tables_dir).filter(
