@@ -9,7 +9,14 @@ a small share of rows while the result equals full case folding everywhere.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import combinations
+from math import prod
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,33 +89,59 @@ def distinctive_terms(typed: DataFrame, least: int = 10, top: int = 10) -> DataF
     )
 
 
+def _counted_sets(terms: list[str], sets: np.ndarray):
+    """Counts, for each row of term numbers in ``sets``, the summaries of a task that hold all of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, names = np.zeros(len(sets), np.int64), pa.array(terms)
+        for batch in batches:
+            held = np.zeros((len(terms), len(batch)), bool)
+            held[pc.index_in(batch.column(0).flatten(), names).to_numpy(), pc.list_parent_indices(batch.column(0)).to_numpy()] = True
+            # one bit a summary
+            bits = np.packbits(held, axis=1)
+            for first in range(0, len(sets), 1000):
+                together = np.bitwise_and.reduce(bits[sets[first : first + 1000]], axis=1)
+                counts[first : first + 1000] += np.bitwise_count(together).sum(1, dtype=np.int64)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["number", "n"])
+
+    return run
+
+
+def _larger_sets(sets: set[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets of one more term whose smaller sets are all in ``sets``."""
+    ends = defaultdict(list)
+    for terms in sorted(sets):
+        ends[terms[:-1]].append(terms[-1])
+    joined = (start + pair for start, last in ends.items() for pair in combinations(last, 2))
+    return [terms for terms in joined if all(part in sets for part in combinations(terms, len(terms) - 1))]
+
+
 def term_combinations(typed: DataFrame, least_percent: int = 2, most_percent: int = 30) -> DataFrame:
     """``(terms, size, records, lift)``: sets of two or more terms that at least ``least_percent`` of summaries hold together.
 
     Terms in more than ``most_percent`` of the summaries are left out.  Lift is the
     set's share of all summaries over the share expected if its terms were
-    independent.  Both limits are compared as whole numbers.  The terms that
-    remain are few however many summaries there are: a summary of 30 words allows
-    1,500 of them at 2 percent.
+    independent.  Both limits are compared as whole numbers.
+
+    Each pass over the summaries counts the sets of one size, and only counts are
+    shuffled.  How many sets there are depends on the length of summaries, not on
+    their number: 30 terms a summary allow 1,500 single terms at 2 percent.
     """
     summaries = stage(summary_terms(typed).select(F.array_distinct("terms").alias("terms")), "summary-terms")
     total = summaries.count()
-    counts = summaries.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.where((F.col("n") * 100 >= total * least_percent) & (F.col("n") * 100 <= total * most_percent))
-    records = {row["term"]: row["n"] for row in common.collect()}
-    schema = "terms string, size int, records long, lift double"
-    if len(records) < 2:
-        return typed.sparkSession.createDataFrame([], schema)
-    terms = F.array(*(F.lit(t) for t in records))
-    baskets = stage(summaries.select(F.array_intersect("terms", terms).alias("items")).where("size(items) > 1"), "term-baskets")
-    least, held = -(-total * least_percent // 100), baskets.count()
-    if held < least:
-        return typed.sparkSession.createDataFrame([], schema)
-    # half a record below the limit, so that rounding cannot move it
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / held).fit(baskets).freqItemsets.where("size(items) > 1")
-    shares = F.map_from_arrays(terms, F.array(*(F.lit(n / total) for n in records.values())))
-    sets = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("records"))
-    expected = F.aggregate("items", F.lit(1.0), lambda product, term: product * F.element_at(shares, term))
-    return sets.select(
-        F.array_join("items", " ").alias("terms"), F.size("items").alias("size"), "records", (F.col("records") / F.lit(total) / expected).alias("lift")
-    )
+    single = summaries.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    common = single.where((F.col("n") * 100 >= total * least_percent) & (F.col("n") * 100 <= total * most_percent))
+    shares = {row["term"]: row["n"] / total for row in common.collect()}
+    terms = sorted(shares, key=str.encode)
+    found, sets = [], list(combinations(range(len(terms)), 2))
+    if sets:
+        summaries = stage(summaries.select(F.array_intersect("terms", F.array(*map(F.lit, terms))).alias("terms")), "common-terms")
+    while sets:
+        counts = summaries.mapInArrow(_counted_sets(terms, np.array(sets)), "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
+        kept = {sets[row["number"]]: row["n"] for row in counts.where(F.col("n") * 100 >= total * least_percent).collect()}
+        for members, n in kept.items():
+            names = [terms[i] for i in members]
+            found.append((" ".join(names), len(names), n, n / total / prod(shares[t] for t in names)))
+        sets = _larger_sets(set(kept))
+    return typed.sparkSession.createDataFrame(found, "terms string, size int, records long, lift double")
