@@ -1,9 +1,10 @@
 """Clusters of record lines that describe the same accident or aircraft.
 
 Two rows are linked when they share a key; clusters are the connected
-components of those links.  Rows are never paired with each other: each row
-points at its (at most two) keys, so the graph has one edge per row with two
-keys, and a key shared by a third of all rows is just one node.
+components of those links.  Rows are never paired with each other: rows of one
+aircraft and year are one node, and the nodes at one place and date each link
+to the first of them.  So only rows that two keys tie together reach the graph,
+and a key shared by a third of all rows is just one node or one star.
 
 Components are found by min-label propagation with pointer jumping, each
 round a few joins and one aggregation, checkpointed so lineage stays short.
@@ -59,10 +60,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         total = new_total
 
 
-def _with_key_id(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
-    """``rows`` with the id of their ``key``; rows without that key take no part in the join."""
-    found = rows.filter(F.col(key).isNotNull()).join(keys.select(F.col("key").alias(key), F.col("id").alias(name)), key)
-    return found.unionByName(rows.filter(F.col(key).isNull()).withColumn(name, F.lit(None).cast("long")))
+def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of their ``key``'s group; rows without that key take no part in the join."""
+    found = rows.filter(F.col(key).isNotNull()).join(groups, key, "left")
+    return found.unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def same_accident_clusters(typed: DataFrame) -> DataFrame:
@@ -71,35 +72,38 @@ def same_accident_clusters(typed: DataFrame) -> DataFrame:
     Links: the same non-empty registration and year, or the same non-empty
     date text and location text.
     """
-    rows = cut(typed.filter(F.col("n_fields") >= 13).select(
+    rows = stage(typed.filter(F.col("n_fields") >= 13).select(
         "file_name",
         "line_no",
         F.when(
             (F.col("registration") != "") & F.col("year").isNotNull(),
-            F.concat_ws("\u0001", F.lit("reg"), "registration", "year"),
-        ).alias("k1"),
+            F.concat_ws("\u0001", "registration", "year"),
+        ).alias("aircraft"),
         F.when(
             (F.col("date_raw") != "") & (F.col("location") != ""),
-            F.concat_ws("\u0001", F.lit("at"), "date_raw", "location"),
-        ).alias("k2"),
-    ).filter(F.col("k1").isNotNull() | F.col("k2").isNotNull()))
-    keys = (
-        rows.select(F.explode(F.array("k1", "k2")).alias("key"))
-        .filter(F.col("key").isNotNull())
-        .distinct()
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    keys = stage(keys, "cluster-keys")
-    rows_ids = _with_key_id(_with_key_id(rows, keys, "k1", "id1"), keys, "k2", "id2").select(
-        "file_name", "line_no", F.coalesce("id1", "id2").alias("node"), "id1", "id2"
-    )
-    edges = rows_ids.filter(F.col("id1").isNotNull() & F.col("id2").isNotNull()).select(
-        F.col("id1").alias("src"), F.col("id2").alias("dst")
-    )
-    comps = connected_components(keys.select("id"), edges)
-    member = cut(rows_ids.join(comps.withColumnRenamed("id", "node"), "node").select(
-        "file_name", "line_no", "component"
-    ))
+            F.concat_ws("\u0001", "date_raw", "location"),
+        ).alias("place"),
+        F.monotonically_increasing_id().alias("row"),
+    ).filter(F.col("aircraft").isNotNull() | F.col("place").isNotNull()), "cluster-rows")
+    # a node is all rows of one aircraft and year, or one row without those
+    aircraft = rows.filter(F.col("aircraft").isNotNull()).groupBy("aircraft").agg(
+        F.min("row").alias("first_row"), F.count(F.lit(1)).alias("n")
+    ).filter(F.col("n") >= 2).drop("n")
+    placed = stage(_with_group(rows, aircraft, "aircraft").select(
+        "file_name", "line_no", "place", F.coalesce("first_row", "row").alias("node")
+    ), "cluster-nodes")
+    # only places with several nodes link anything
+    at_places = placed.filter(F.col("place").isNotNull()).select("place", "node")
+    places = at_places.groupBy("place").agg(F.min("node").alias("src"), F.max("node").alias("last")).filter(
+        F.col("src") < F.col("last")
+    ).drop("last")
+    edges = stage(at_places.join(places, "place").filter(F.col("src") != F.col("node")).select(
+        "src", F.col("node").alias("dst")
+    ).distinct(), "cluster-links")
+    comps = connected_components(edges.select(F.col("src").alias("id")), edges)
+    member = stage(placed.join(comps.withColumnRenamed("id", "node"), "node", "left").select(
+        "file_name", "line_no", F.coalesce("component", "node").alias("component")
+    ), "cluster-members")
     stats = member.groupBy("component").agg(
         F.min(F.struct("file_name", "line_no")).alias("first"), F.count(F.lit(1)).alias("cluster_size")
     ).filter(F.col("cluster_size") >= 2)

@@ -121,6 +121,22 @@ def test_clusters_match_union_find(spark, data_root, folder):
     assert got == expected
 
 
+def test_only_rows_that_two_keys_tie_together_are_linked(spark, monkeypatch):
+    # Invented accidents: 50 alone, two of one aircraft and year, and one at the place of the second.
+    rows = [("a", i, 13, f"R{i}", "1990", f"01/{i}/1990", "Here") for i in range(50)]
+    rows += [("b", 1, 13, "X", "1991", "d1", "There"), ("b", 2, 13, "X", "1991", "d2", "There"), ("b", 3, 13, "Y", "1991", "d2", "There")]
+    links = []
+
+    def counted(nodes, edges):
+        links.append(edges.count())
+        return connected_components(nodes, edges)
+
+    monkeypatch.setattr("airfall.operators.clusters.connected_components", counted)
+    typed = spark.createDataFrame(rows, "file_name string, line_no long, n_fields int, registration string, year string, date_raw string, location string")
+    assert sorted(tuple(r) for r in same_accident_clusters(typed).collect()) == [("b", n, "b", 1, 3) for n in (1, 2, 3)]
+    assert links == [1]
+
+
 def py_terms(summaries):
     rec, occ = Counter(), Counter()
     for s in summaries:
